@@ -153,12 +153,21 @@ def score_level(score: Column | str) -> Column:
     return F.when(s.isNotNull(), expr.otherwise(F.lit(6)))
 
 
+def lookup(index: Column, values: list, start: int = 1) -> Column:
+    """The value at ``index`` (counting from ``start``) as a CASE chain; NULL when out of range."""
+    expr = None
+    for i, v in enumerate(values, start=start):
+        cond = index == F.lit(i)
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    return expr
+
+
 def level_category(level: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(c) for c in CATEGORIES]), level)
+    return lookup(level, CATEGORIES)
 
 
 def level_colour(level: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(c) for c in COLOURS]), level)
+    return lookup(level, COLOURS)
 
 
 def score_category(score: Column | str) -> Column:

@@ -74,4 +74,8 @@ def floor_hour(ts: Column | str) -> Column:
 
 
 def day_name(weekday: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), weekday + 1)
+    """English day name of a weekday number (Monday 0)."""
+    expr = None
+    for i, d in enumerate(DAY_NAMES):
+        expr = F.when(weekday == i, F.lit(d)) if expr is None else expr.when(weekday == i, F.lit(d))
+    return expr

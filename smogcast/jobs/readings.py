@@ -9,18 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcast.columns import KEY, SCORED_POLLUTANTS, SUMMARY_POLLUTANTS, TIME
+from smogcast.columns import KEY, SCORED_POLLUTANTS, TIME
 from smogcast.functions import scale
-from smogcast.functions.timeutil import day_name, display_time
-from smogcast.jobs.common import AS_OF, hourly, newest_per_station, tables, top_n
+from smogcast.functions.timeutil import display_time
+from smogcast.jobs.common import AS_OF, hourly, newest_per_station, tables
 from smogcast.operators.lags import lag_features
 from smogcast.plans.features import with_calendar, with_zone
-from smogcast.operators import quality
+from smogcast.operators import profile, quality
+from smogcast.operators.profile import top_n
 from smogcast.sources.tables import read
 
-PERCENTILES = [0.10, 0.25, 0.50, 0.75, 0.90]
-
-
 # --- scoring of every stored row -------------------------------------------------------
 
 def gas_units(spark: SparkSession, base: str) -> DataFrame:
@@ -163,87 +161,51 @@ def latest_reading(spark: SparkSession, base: str) -> DataFrame:
 
 def worst_hours(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` highest-scoring hours of each station; earlier hours win ties."""
-    h = hourly(tables(spark, base))
-    out = top_n(h, [KEY], [F.col("aqi_score").desc(), F.col(TIME).asc()], n)
-    return out.select(KEY, "rank", TIME, "aqi_score", "aqi_category", "primary_pollutant")
+    return profile.worst_hours(hourly(tables(spark, base)), n)
 
 
 # --- profiles ---------------------------------------------------------------------------
 
 def dataset_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Row count and first and last hour of each station's hourly series."""
-    h = hourly(tables(spark, base))
-    return h.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows"), F.min(TIME).alias("first_time"),
-                              F.max(TIME).alias("last_time"))
+    return profile.coverage(hourly(tables(spark, base)))
 
 
 def score_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated percentiles and max of hourly scores."""
-    h = hourly(tables(spark, base))
-    out = h.groupBy(KEY).agg(
-        F.count("aqi_score").alias("n"), F.avg("aqi_score").alias("mean"),
-        F.stddev_samp("aqi_score").alias("std"), F.min("aqi_score").alias("min"),
-        F.percentile("aqi_score", F.array(*[F.lit(p) for p in PERCENTILES])).alias("__p"),
-        F.max("aqi_score").alias("max"),
-    )
-    names = ["p10", "p25", "p50", "p75", "p90"]
-    return out.select(KEY, "n", "mean", "std", "min",
-                      *[F.col("__p")[i].alias(nm) for i, nm in enumerate(names)], "max")
+    return profile.score_distribution(hourly(tables(spark, base)))
 
 
 def score_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate score percentiles per station (rank error about 1/accuracy of n)."""
-    h = hourly(tables(spark, base))
-    out = h.groupBy(KEY).agg(
-        F.count("aqi_score").alias("n"),
-        F.percentile_approx("aqi_score", PERCENTILES, accuracy).alias("__p"),
-    )
-    names = ["p10", "p25", "p50", "p75", "p90"]
-    return out.select(KEY, "n", *[F.col("__p")[i].alias(nm) for i, nm in enumerate(names)])
+    return profile.approx_quantiles(hourly(tables(spark, base)), accuracy)
 
 
 def category_counts(spark: SparkSession, base: str) -> DataFrame:
     """Hours per index category for each station."""
-    h = hourly(tables(spark, base))
-    return h.groupBy(KEY, "aqi_category").agg(F.count(F.lit(1)).alias("hours"))
+    return profile.category_counts(hourly(tables(spark, base)))
 
 
 def pollutant_counts(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent primary pollutants of each station."""
-    h = hourly(tables(spark, base))
-    counts = h.groupBy(KEY, "primary_pollutant").agg(F.count(F.lit(1)).alias("hours"))
-    out = top_n(counts, [KEY], [F.col("hours").desc(), F.col("primary_pollutant").asc()], n)
-    return out.select(KEY, "primary_pollutant", "hours", "rank")
+    return profile.pollutant_counts(hourly(tables(spark, base)), n)
 
 
 def pollutant_summary(spark: SparkSession, base: str) -> DataFrame:
     """n, mean, sample deviation, min, median and max of seven pollutants per station."""
-    h = hourly(tables(spark, base))
-    long = h.unpivot([KEY], SUMMARY_POLLUTANTS, "pollutant", "value").where(F.col("value").isNotNull())
-    return long.groupBy(KEY, "pollutant").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.median("value").alias("median"), F.max("value").alias("max"),
-    )
-
-
-def _profile(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(KEY, *keys).agg(
-        F.avg("aqi_score").alias("mean"), F.min("aqi_score").alias("min"),
-        F.max("aqi_score").alias("max"), F.count("aqi_score").alias("count"),
-    )
+    return profile.pollutant_summary(hourly(tables(spark, base)))
 
 
 def hourly_profile(spark: SparkSession, base: str) -> DataFrame:
     """Score statistics by local hour of day, per station."""
     t = tables(spark, base)
-    return _profile(with_calendar(hourly(t), t.stations), ["hour"])
+    return profile.hourly_profile(with_calendar(hourly(t), t.stations))
 
 
 def weekday_profile(spark: SparkSession, base: str) -> DataFrame:
     """Score statistics by local weekday (Monday 0), per station."""
     t = tables(spark, base)
-    df = with_calendar(hourly(t), t.stations).withColumn("day_name", day_name(F.col("weekday")))
-    return _profile(df, ["weekday", "day_name"])
+    return profile.weekday_profile(with_calendar(hourly(t), t.stations))
 
 
 # --- continuity and freshness ---------------------------------------------------------
