@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smogcast.columns import KEY, TIME
 from smogcast.functions import scale
+from smogcast.functions.timeutil import display_time, utc_text
 from smogcast.jobs.common import AS_OF, clamp_n, hourly, newest_per_station, tables
 from smogcast.operators import predictions as pred
 from smogcast.plans.features import with_zone
@@ -125,3 +126,19 @@ def prediction_log(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir:
     batch = pred.annotate(pred.newest_run(pred.distinct_predictions(t.forecast_log)))
     batch = batch.withColumn("created_at", F.lit(as_of).cast("timestamp"))
     return store.log_predictions(spark, batch.select(*pred.PREDICTION_COLUMNS), out_dir)
+
+
+def json_records(spark: SparkSession, base: str) -> DataFrame:
+    """Annotated forecast rows as JSON objects with UTC times and the station's local display time.
+
+    Timestamps are written as ``yyyy-MM-ddTHH:mm:ssZ``; missing values are
+    written as null rather than left out.
+    """
+    t = tables(spark, base)
+    rows = with_zone(_annotated(spark, base), t.stations)
+    fields = []
+    for c in pred.PREDICTION_COLUMNS:
+        fields.append(utc_text(c).alias(c) if c in (TIME, "created_at") else F.col(c))
+    fields += [display_time(TIME, "tz").alias("event_time_local"), F.col("tz").alias("event_timezone")]
+    record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return rows.select("prediction_id", record.alias("record"))

@@ -166,3 +166,23 @@ def backfill(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 60,
         F.col("coverage").alias("weather_coverage"), "strategy",
     )
 
+
+
+STREAM_FEATURE_COLUMNS = [KEY, TIME, "pm2_5", "pm10", "temp", "hour", "aqi_lag_1h", "aqi_rolling_3h",
+                          "aqi_rolling_24h", "aqi_change_rate", "aqi_score", "aqi_category", "primary_pollutant"]
+
+
+def stream_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest stream over the landed responses until caught up; return the stored feature table."""
+    from smogcast.sources.tables import table_path
+    from smogcast.streaming import ingest as streaming
+
+    t = tables(spark, base)
+    root = out_dir or run_dir(spark, "stream_ingest")
+    # A glob lets the file source watch a single landed file as well as a folder of them.
+    source = table_path(base, "provider_payloads").rstrip("/") + "*"
+    query = streaming.start(spark, source, t.stations, root)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.parquet(f"{root}/features").select(*STREAM_FEATURE_COLUMNS)

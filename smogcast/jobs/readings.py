@@ -113,7 +113,7 @@ def time_features(spark: SparkSession, base: str) -> DataFrame:
     return with_calendar(hourly(t).select(KEY, TIME), t.stations)
 
 
-def display_time_job(spark: SparkSession, base: str) -> DataFrame:
+def display_times(spark: SparkSession, base: str) -> DataFrame:
     """Local display time text and zone name of each hourly reading."""
     t = tables(spark, base)
     df = with_zone(hourly(t).select(KEY, TIME), t.stations)

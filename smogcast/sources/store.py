@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.columns import KEY, TIME
@@ -36,12 +36,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
-           time_col: str = TIME) -> int:
+           time_col: str = TIME, order: list[Column] | None = None) -> int:
     """Replace stored rows whose key appears in ``incoming``; add the rest.
 
-    ``incoming`` must hold one row per key.  Only the dates present in
-    ``incoming`` are read and rewritten.  Returns the number of touched dates
-    (0 for empty input, which changes nothing).
+    ``incoming`` must hold one row per key.  With ``order`` the stored and the
+    incoming version of a key compete and the greater ``order`` tuple wins, so
+    late or replayed input cannot overwrite newer rows.  Only the dates present
+    in ``incoming`` are read and rewritten.  Returns the number of touched
+    dates (0 for empty input, which changes nothing).
     """
     incoming = with_date_partition(incoming, time_col)
     # The set of touched dates is bounded by the calendar span of the input.
@@ -53,8 +55,14 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
         write_table(incoming, path)
         return len(dates)
     touched = stored.where(F.col(DATE_PARTITION).isin(dates))
-    kept = touched.join(incoming.select(*keys), on=keys, how="left_anti")
-    merged = kept.unionByName(incoming, allowMissingColumns=True)
+    if order is None:
+        kept = touched.join(incoming.select(*keys), on=keys, how="left_anti")
+        merged = kept.unionByName(incoming, allowMissingColumns=True)
+    else:
+        both = touched.unionByName(incoming, allowMissingColumns=True)
+        values = [c for c in both.columns if c not in keys]
+        merged = both.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), F.struct(*order)).alias("__kept")).select(*keys, "__kept.*")
     for f in stored.schema.fields:
         if f.name not in merged.columns:
             merged = merged.withColumn(f.name, F.lit(None).cast(f.dataType))
