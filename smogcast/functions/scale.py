@@ -103,7 +103,11 @@ def band_input(pollutant: str, value: Column | str) -> Column:
 
 def sub_index(pollutant: str, value: Column | str) -> Column:
     """Piecewise-linear sub-index, NULL outside every band (gaps, negatives, above the top)."""
-    c = band_input(pollutant, value)
+    return _band_index(pollutant, band_input(pollutant, value))
+
+
+def _band_index(pollutant: str, c: Column) -> Column:
+    """Sub-index of a concentration already in the unit of the pollutant's bands."""
     expr = None
     for c_lo, c_hi, i_lo, i_hi in BREAKPOINTS[pollutant]:
         slope = (F.lit(float(i_hi)) - F.lit(float(i_lo))) / (F.lit(c_hi) - F.lit(c_lo))
@@ -119,7 +123,8 @@ def sub_index_columns(prefix: str = "sub_") -> dict[str, Column]:
 
 def component_score(subs: list[Column]) -> Column:
     """Largest sub-index rounded half to even; NULL without any sub-index."""
-    return F.bround(F.greatest(*subs), 0)
+    top = subs[0] if len(subs) == 1 else F.greatest(*subs)
+    return F.bround(top, 0)
 
 
 def primary_pollutant(subs: dict[str, Column]) -> Column:
@@ -213,14 +218,20 @@ def clamp_score(score: Column | str) -> Column:
 
 
 def score_readings(df, level_col: str = "ow_aqi"):
-    """Add aqi_score, aqi_category and primary_pollutant computed from the pollutant columns."""
-    subs = {p: sub_index(p, p) for p in SCORED_POLLUTANTS}
-    tmp = {p: f"__sub_{p}" for p in SCORED_POLLUTANTS}
-    out = df.withColumns({tmp[p]: subs[p] for p in SCORED_POLLUTANTS})
-    sub_cols = {p: F.col(tmp[p]) for p in SCORED_POLLUTANTS}
+    """Add aqi_score, aqi_category and primary_pollutant computed from the pollutant columns.
+
+    Band inputs, sub-indices and the final columns are projected in three
+    steps.  Each step's inputs are reused many times, so the optimizer keeps
+    them apart and every generated method stays small.
+    """
+    band = {p: f"__c_{p}" for p in SCORED_POLLUTANTS}
+    sub = {p: f"__s_{p}" for p in SCORED_POLLUTANTS}
+    out = df.withColumns({band[p]: band_input(p, p) for p in SCORED_POLLUTANTS})
+    out = out.withColumns({sub[p]: _band_index(p, F.col(band[p])) for p in SCORED_POLLUTANTS})
+    sub_cols = {p: F.col(sub[p]) for p in SCORED_POLLUTANTS}
     out = out.withColumns({
         "aqi_score": final_score(component_score(list(sub_cols.values())), level_col),
         "primary_pollutant": primary_pollutant(sub_cols),
     })
     out = out.withColumn("aqi_category", score_category("aqi_score"))
-    return out.drop(*tmp.values())
+    return out.drop(*band.values(), *sub.values())

@@ -40,14 +40,23 @@ def validate(payloads: DataFrame) -> DataFrame:
     'malformed' when the body is not JSON, 'not_object' when it is JSON but
     not an object.  An object without data is valid.
     """
+    return _judged(payloads).drop(PARSED)
+
+
+PARSED = "__json"
+
+
+def _judged(payloads: DataFrame) -> DataFrame:
+    """Validation that keeps the parsed body (column ``__json``) so it is parsed only once."""
     body = F.col("body")
+    df = payloads.withColumn(PARSED, F.when(F.col("http_status") == 200, parsed_body(body)))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("status"))
         .when(body.isNull() | body.rlike(r"^\s*$"), F.lit("empty"))
-        .when(parsed_body(body).isNull(), F.lit("malformed"))
+        .when(F.col(PARSED).isNull(), F.lit("malformed"))
         .when(~body.rlike(r"^\s*\{"), F.lit("not_object"))
     )
-    return payloads.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
 def leaf_type(leaf: Column) -> Column:
@@ -76,6 +85,16 @@ def field_number(obj: Column, path: str) -> Column:
     return leaf_number(F.try_variant_get(obj, path, "variant"))
 
 
+def field_numbers(obj: Column, paths: list[str]) -> Column:
+    """Several leaves read by the numeric rule at once, as an array in ``paths`` order.
+
+    Applying the rule through one ``transform`` keeps a single copy of its code
+    however many fields are read.
+    """
+    leaves = F.array(*[F.try_variant_get(obj, path, "variant") for path in paths])
+    return F.transform(leaves, leaf_number)
+
+
 def list_items(v: Column) -> Column:
     """The ``list`` array of a parsed body as an array of variants (NULL when absent)."""
     return F.try_variant_get(v, "$.list", "array<variant>")
@@ -87,7 +106,8 @@ def _epoch_seconds(obj: Column) -> Column:
 
 
 def valid_feed(payloads: DataFrame, feeds: list[str]) -> DataFrame:
-    return validate(payloads.where(F.col("feed").isin(feeds))).where(F.col("valid"))
+    """Valid responses of the given feeds with their parsed body in ``__json``."""
+    return _judged(payloads.where(F.col("feed").isin(feeds))).where(F.col("valid"))
 
 
 def pollution_items(payloads: DataFrame) -> DataFrame:
@@ -95,7 +115,7 @@ def pollution_items(payloads: DataFrame) -> DataFrame:
     valid = valid_feed(payloads, POLLUTION_FEEDS)
     return valid.select(
         "fetch_id", KEY, "feed", "landed_at", "requested_at",
-        F.posexplode(list_items(parsed_body("body"))).alias("item_index", "item"),
+        F.posexplode(list_items(F.col(PARSED))).alias("item_index", "item"),
     ).withColumn("item_index", F.col("item_index").cast("int"))
 
 
@@ -107,13 +127,15 @@ def parse_pollution(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     from the station registry.
     """
     items = pollution_items(payloads)
-    unix_ts = _epoch_seconds(F.col("item"))
-    level = field_number(F.col("item"), "$.main.aqi")
-    rows = items.select(
+    paths = ["$.dt", "$.main.aqi", *[f"$.components.{p}" for p in POLLUTANTS]]
+    nums = items.select("fetch_id", "item_index", KEY, "feed", "landed_at",
+                        field_numbers(F.col("item"), paths).alias("__v"))
+    dt = F.col("__v")[0]
+    rows = nums.select(
         "fetch_id", "item_index", KEY, "feed", "landed_at",
-        unix_ts.alias("unix_ts"),
-        F.coalesce(level.cast("int"), F.lit(0)).alias("ow_aqi"),
-        *[field_number(F.col("item"), f"$.components.{p}").alias(p) for p in POLLUTANTS],
+        F.when(dt.isNotNull(), dt.cast("long")).alias("unix_ts"),
+        F.coalesce(F.col("__v")[1].cast("int"), F.lit(0)).alias("ow_aqi"),
+        *[F.col("__v")[i + 2].alias(p) for i, p in enumerate(POLLUTANTS)],
     ).where(F.col("unix_ts").isNotNull())
     rows = rows.withColumn(TIME, F.timestamp_seconds("unix_ts"))
     rows = score_readings(rows)
@@ -142,7 +164,8 @@ def coerce_components(payloads: DataFrame) -> DataFrame:
 
 
 def _weather_fields(obj: Column) -> list[Column]:
-    return [field_number(obj, path).alias(name) for name, path in WEATHER_PATHS.items()]
+    values = field_numbers(obj, list(WEATHER_PATHS.values()))
+    return [values[i].alias(name) for i, name in enumerate(WEATHER_PATHS)]
 
 
 def parse_current_weather(payloads: DataFrame) -> DataFrame:
@@ -151,8 +174,7 @@ def parse_current_weather(payloads: DataFrame) -> DataFrame:
     The time is ``dt`` or, when that is absent or unreadable, ``requested_at``.
     """
     valid = valid_feed(payloads, [CURRENT_WEATHER_FEED]).where(~F.col("body").rlike(r"^\s*\{\s*\}\s*$"))
-    v = parsed_body("body")
-    out = valid.select("fetch_id", KEY, "landed_at", "requested_at", v.alias("v"))
+    out = valid.select("fetch_id", KEY, "landed_at", "requested_at", F.col(PARSED).alias("v"))
     dt = _epoch_seconds(F.col("v"))
     return out.select(
         "fetch_id", KEY, "landed_at",
@@ -165,7 +187,7 @@ def parse_forecast_weather(payloads: DataFrame) -> DataFrame:
     """One weather row per item of valid weather forecasts; items without a numeric dt are dropped."""
     valid = valid_feed(payloads, [FORECAST_WEATHER_FEED])
     items = valid.select("fetch_id", KEY, "landed_at",
-                         F.posexplode(list_items(parsed_body("body"))).alias("item_index", "item"))
+                         F.posexplode(list_items(F.col(PARSED))).alias("item_index", "item"))
     dt = _epoch_seconds(F.col("item"))
     out = items.select(
         "fetch_id", F.col("item_index").cast("int").alias("item_index"), KEY, "landed_at",
