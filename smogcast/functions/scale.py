@@ -101,20 +101,46 @@ def band_input(pollutant: str, value: Column | str) -> Column:
     return value
 
 
-def sub_index(pollutant: str, value: Column | str) -> Column:
-    """Piecewise-linear sub-index, NULL outside every band (gaps, negatives, above the top)."""
-    return _band_index(pollutant, band_input(pollutant, value))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _band_index(pollutant: str, c: Column) -> Column:
-    """Sub-index of a concentration already in the unit of the pollutant's bands."""
-    expr = None
+def _dbl(x: float) -> str:
+    """A SQL double literal with exactly the binary value of ``x``."""
+    return f"{float(x)!r}D"
+
+
+def _band_input_sql(pollutant: str, name: str) -> str:
+    v = f"CASE WHEN isnan(CAST({_q(name)} AS DOUBLE)) THEN NULL ELSE CAST({_q(name)} AS DOUBLE) END"
+    if pollutant in ("o3", "co", "no2", "so2"):
+        v = f"(({v}) * {_dbl(MOLAR_VOLUME)} / {_dbl(MOLECULAR_WEIGHT[pollutant])})"
+        if pollutant in ("o3", "co"):
+            v = f"({v} / {_dbl(1000.0)})"
+    return v
+
+
+def _band_index_sql(pollutant: str, c: str) -> str:
+    branches = []
     for c_lo, c_hi, i_lo, i_hi in BREAKPOINTS[pollutant]:
-        slope = (F.lit(float(i_hi)) - F.lit(float(i_lo))) / (F.lit(c_hi) - F.lit(c_lo))
-        val = slope * (c - F.lit(c_lo)) + F.lit(float(i_lo))
-        cond = (c >= F.lit(c_lo)) & (c <= F.lit(c_hi))
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return F.when(expr.isNotNull(), F.least(F.greatest(expr, F.lit(0.0)), F.lit(500.0)))
+        slope = f"(({_dbl(i_hi)} - {_dbl(i_lo)}) / ({_dbl(c_hi)} - {_dbl(c_lo)}))"
+        branches.append(f"WHEN {c} >= {_dbl(c_lo)} AND {c} <= {_dbl(c_hi)} "
+                        f"THEN least(greatest({slope} * ({c} - {_dbl(c_lo)}) + {_dbl(i_lo)}, 0.0D), 500.0D)")
+    return "CASE " + " ".join(branches) + " END"
+
+
+def sub_index(pollutant: str, value: str) -> Column:
+    """Piecewise-linear sub-index of column ``value``, clamped to 0..500.
+
+    NULL outside every band: missing, NaN, negative, between two bands or
+    above the top band.  Built as one SQL expression so the optimizer sees a
+    single CASE.
+    """
+    return F.expr(_band_index_sql(pollutant, f"({_band_input_sql(pollutant, value)})"))
+
+
+def _band_index(pollutant: str, band_col: str) -> Column:
+    """Sub-index of a column already in the unit of the pollutant's bands."""
+    return F.expr(_band_index_sql(pollutant, _q(band_col)))
 
 
 def sub_index_columns(prefix: str = "sub_") -> dict[str, Column]:
@@ -127,18 +153,21 @@ def component_score(subs: list[Column]) -> Column:
     return F.bround(top, 0)
 
 
-def primary_pollutant(subs: dict[str, Column]) -> Column:
-    """Name of the largest unrounded sub-index; ties go to the earlier scored pollutant."""
-    top = F.greatest(*subs.values())
-    expr = None
-    for name in SCORED_POLLUTANTS:
-        cond = subs[name] == top
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return F.coalesce(expr, F.lit("unknown"))
+def primary_pollutant(subs: dict[str, str]) -> Column:
+    """Name of the largest unrounded sub-index; ties go to the earlier scored pollutant.
+
+    ``subs`` maps each scored pollutant to the column holding its sub-index.
+    """
+    top = "greatest(" + ", ".join(_q(subs[p]) for p in SCORED_POLLUTANTS) + ")"
+    branches = " ".join(f"WHEN {_q(subs[p])} = {top} THEN '{p}'" for p in SCORED_POLLUTANTS)
+    return F.expr(f"CASE {branches} ELSE 'unknown' END")
 
 
 def provider_level_score(level: Column | str) -> Column:
     """Score for a provider level; any level other than 1-5 gives 0."""
+    if isinstance(level, str):
+        branches = " ".join(f"WHEN {k} THEN {_dbl(v)}" for k, v in PROVIDER_LEVEL_SCORE.items())
+        return F.expr(f"CASE CAST({_q(level)} AS INT) {branches} ELSE 0.0D END")
     level = F.col(level) if isinstance(level, str) else level
     mapping = F.create_map(*[x for k, v in PROVIDER_LEVEL_SCORE.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(F.try_element_at(mapping, level.cast("int")), F.lit(0.0))
@@ -148,8 +177,25 @@ def final_score(component: Column, level: Column | str) -> Column:
     return F.coalesce(component, provider_level_score(level))
 
 
+def _score_sql(name: str) -> str:
+    return f"CAST({_q(name)} AS DOUBLE)"
+
+
+def _level_sql(name: str, values: list) -> str:
+    """CASE over the level bands of a score column, yielding ``values[level - 1]`` (SQL literals)."""
+    s = _score_sql(name)
+    branches = " ".join(f"WHEN {s} <= {_dbl(u)} THEN {v}" for u, v in zip(LEVEL_UPPER, values))
+    return f"CASE WHEN {s} IS NULL OR isnan({s}) THEN NULL {branches} ELSE {values[-1]} END"
+
+
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
 def score_level(score: Column | str) -> Column:
     """Index level 1-6 of a score; NULL for NULL or NaN."""
+    if isinstance(score, str):
+        return F.expr(_level_sql(score, [str(i) for i in range(1, 7)]))
     s = clean_double(score)
     expr = None
     for i, upper in enumerate(LEVEL_UPPER, start=1):
@@ -176,9 +222,15 @@ def level_colour(level: Column) -> Column:
 
 
 def score_category(score: Column | str) -> Column:
+    if isinstance(score, str):
+        return F.expr(_level_sql(score, [_sql_text(c) for c in CATEGORIES]))
     return level_category(score_level(score))
 
 
+def score_colour(score: str) -> Column:
+    return F.expr(_level_sql(score, [_sql_text(c) for c in COLOURS]))
+
+
 def category_level(category: Column) -> Column:
     """Level of a category name (exact text), NULL when unknown."""
     return F.array_position(F.array(*[F.lit(c) for c in CATEGORIES]), category).cast("int")
@@ -186,6 +238,10 @@ def category_level(category: Column) -> Column:
 
 def alert_level(score: Column | str) -> Column:
     """Alert class of a score; 'normal' below 101, NULL for NULL or NaN."""
+    if isinstance(score, str):
+        sv = _score_sql(score)
+        branches = " ".join(f"WHEN {sv} >= {_dbl(lo)} THEN {_sql_text(n)}" for lo, n in ALERT_THRESHOLDS)
+        return F.expr(f"CASE WHEN {sv} IS NULL OR isnan({sv}) THEN NULL {branches} ELSE 'normal' END")
     s = clean_double(score)
     expr = None
     for lower, name in ALERT_THRESHOLDS:
@@ -226,12 +282,11 @@ def score_readings(df, level_col: str = "ow_aqi"):
     """
     band = {p: f"__c_{p}" for p in SCORED_POLLUTANTS}
     sub = {p: f"__s_{p}" for p in SCORED_POLLUTANTS}
-    out = df.withColumns({band[p]: band_input(p, p) for p in SCORED_POLLUTANTS})
-    out = out.withColumns({sub[p]: _band_index(p, F.col(band[p])) for p in SCORED_POLLUTANTS})
-    sub_cols = {p: F.col(sub[p]) for p in SCORED_POLLUTANTS}
+    out = df.withColumns({band[p]: F.expr(_band_input_sql(p, p)) for p in SCORED_POLLUTANTS})
+    out = out.withColumns({sub[p]: _band_index(p, band[p]) for p in SCORED_POLLUTANTS})
     out = out.withColumns({
-        "aqi_score": final_score(component_score(list(sub_cols.values())), level_col),
-        "primary_pollutant": primary_pollutant(sub_cols),
+        "aqi_score": final_score(component_score([F.col(sub[p]) for p in SCORED_POLLUTANTS]), level_col),
+        "primary_pollutant": primary_pollutant(sub),
     })
     out = out.withColumn("aqi_category", score_category("aqi_score"))
     return out.drop(*band.values(), *sub.values())

@@ -18,9 +18,9 @@ from smogcast.sources import store
 def aqi_category(spark: SparkSession, base: str) -> DataFrame:
     """Level, category and colour of every logged forecast score (unclamped)."""
     log = pred.distinct_predictions(tables(spark, base).forecast_log)
-    level = scale.score_level("predicted_aqi_score")
-    return log.select("prediction_id", level.alias("level"), scale.level_category(level).alias("category"),
-                      scale.level_colour(level).alias("colour"))
+    s = "predicted_aqi_score"
+    return log.select("prediction_id", scale.score_level(s).alias("level"), scale.score_category(s).alias("category"),
+                      scale.score_colour(s).alias("colour"))
 
 
 def alert_level(spark: SparkSession, base: str) -> DataFrame:

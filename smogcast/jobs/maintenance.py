@@ -43,7 +43,7 @@ def rescored(stored: DataFrame) -> DataFrame:
     df = df.select(
         KEY, TIME, *[F.col(c).alias(f"old_{c}") for c in ["aqi_score", "aqi_category", "primary_pollutant", *LAGS]],
         F.coalesce(comp, truncated).alias("__new_score"),
-        scale.primary_pollutant(sub_cols).alias("__new_primary"),
+        scale.primary_pollutant({p: f"__s_{p}" for p in SCORED_POLLUTANTS}).alias("__new_primary"),
     )
     df = df.withColumn("aqi_score", F.col("__new_score")).withColumn(
         "aqi_category", scale.score_category("__new_score")).withColumn("primary_pollutant", F.col("__new_primary"))

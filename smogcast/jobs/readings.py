@@ -54,7 +54,7 @@ def aqi_score(spark: SparkSession, base: str) -> DataFrame:
 def primary_pollutant(spark: SparkSession, base: str) -> DataFrame:
     """The pollutant driving each stored reading's index."""
     df = _subs(tables(spark, base).air_history)
-    primary = scale.primary_pollutant({p: F.col(f"__s_{p}") for p in SCORED_POLLUTANTS})
+    primary = scale.primary_pollutant({p: f"__s_{p}" for p in SCORED_POLLUTANTS})
     return df.select(KEY, TIME, "ingested_at", primary.alias("primary"))
 
 

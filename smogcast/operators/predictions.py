@@ -24,10 +24,9 @@ def distinct_predictions(log: DataFrame) -> DataFrame:
 def annotate(df: DataFrame, score: str = "predicted_aqi_score") -> DataFrame:
     """Clamp a prediction to 0..500 (NULL stays NULL) and add level, category and alert."""
     out = df.withColumn(score, scale.clamp_score(score))
-    level = scale.score_level(score)
     return out.withColumns({
-        "predicted_aqi_level": level,
-        "aqi_category": scale.level_category(level),
+        "predicted_aqi_level": scale.score_level(score),
+        "aqi_category": scale.score_category(score),
         "alert_level": scale.alert_level(score),
     })
 

@@ -31,8 +31,19 @@ def with_date_partition(df: DataFrame, time_col: str = TIME) -> DataFrame:
     return df.withColumn(DATE_PARTITION, F.to_date(F.col(time_col)))
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Cluster rows by date (and station, when present) before a partitioned write.
+
+    Each date then goes to few tasks instead of every task writing a small file
+    per date; adaptive execution merges small shuffle partitions, while a large
+    date still spreads over several tasks by station.
+    """
+    keys = [DATE_PARTITION] + ([KEY] if KEY in df.columns else [])
+    return df.repartition(*[F.col(k) for k in keys])
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).partitionBy(DATE_PARTITION).parquet(path)
+    clustered(df).write.mode(mode).partitionBy(DATE_PARTITION).parquet(path)
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
@@ -69,7 +80,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     write_table(merged, staging)
     staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE_PARTITION).parquet(path))
     return len(dates)
 
