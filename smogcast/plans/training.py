@@ -141,8 +141,11 @@ def fit_random_forest(train: DataFrame, features: list[str], num_trees: int = 25
                       min_rows: int = 2, seed: int = 42):
     from pyspark.ml.regression import RandomForestRegressor
 
+    # Node-id caching and a larger per-pass memory budget let deep trees grow
+    # more nodes per pass over the data; they change speed, not the model.
     rf = RandomForestRegressor(featuresCol="features", labelCol=TARGET, numTrees=num_trees, maxDepth=max_depth,
-                               minInstancesPerNode=min_rows, featureSubsetStrategy="all", seed=seed)
+                               minInstancesPerNode=min_rows, featureSubsetStrategy="all", seed=seed,
+                               maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return rf.fit(assemble(train, features))
 
 
@@ -151,7 +154,7 @@ def fit_gradient_boosting(train: DataFrame, features: list[str], rounds: int = 2
     from pyspark.ml.regression import GBTRegressor
 
     gbt = GBTRegressor(featuresCol="features", labelCol=TARGET, maxIter=rounds, stepSize=step, maxDepth=max_depth,
-                       maxBins=255, seed=seed)
+                       maxBins=255, seed=seed, cacheNodeIds=True, checkpointInterval=10)
     return gbt.fit(assemble(train, features))
 
 

@@ -22,7 +22,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get(CHECKPOINT_KEY, None)
+    try:
+        value = spark.conf.get(CHECKPOINT_KEY, None)
+    except Exception:
+        value = None
     if value:
         return value
     try:
@@ -41,11 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     base = _configured_checkpoint_dir(spark)
     if base is None:
         base = tempfile.mkdtemp(prefix="smogcast-")
-        spark.conf.set(CHECKPOINT_KEY, base)
-        try:
-            spark.sparkContext.setCheckpointDir(base)
-        except Exception:
-            pass
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return base.rstrip("/")
 
 
