@@ -24,8 +24,6 @@ WEATHER_PATHS = {
     "humidity": "$.main.humidity", "wind_speed": "$.wind.speed", "wind_deg": "$.wind.deg",
     "clouds": "$.clouds.all",
 }
-_NUMERIC_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parsed_body(body: Column | str = "body") -> Column:
@@ -59,40 +57,43 @@ def _judged(payloads: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def leaf_type(leaf: Column) -> Column:
-    return F.schema_of_variant(leaf)
+# A leaf's JSON text is usable when it is a JSON number, or a JSON string that
+# holds a decimal number once blanks around it are removed.
+_USABLE_JSON = r'^(-?[0-9][0-9.eE+-]*|" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *")$'
+
+
+def leaf_raw_number(leaf: Column) -> Column:
+    """The leaf as a double when its JSON text is usable (may still be infinite)."""
+    return F.when(F.to_json(leaf).rlike(_USABLE_JSON), F.try_variant_get(leaf, "$", "double"))
 
 
 def leaf_number(leaf: Column) -> Column:
-    """A JSON number, or a JSON string holding a decimal number after trimming; else NULL.
+    """A JSON number, or a JSON string holding a decimal number after trimming blanks; else NULL.
 
-    NaN and infinities never pass.
+    The leaf's JSON text decides (so ``true``, objects, ``"1.5d"`` or ``"NaN"``
+    are rejected), then the typed read converts it; infinities become NULL.
     """
-    t = leaf_type(leaf)
-    text = F.regexp_replace(F.try_variant_get(leaf, "$", "string"), r"^\s+|\s+$", "")
-    number = (
-        F.when(t.isin(_NUMERIC_TYPES) | t.startswith("DECIMAL"), F.try_variant_get(leaf, "$", "double"))
-        .when((t == "STRING") & text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    )
-    return finite_or_null(number)
+    return finite_or_null(leaf_raw_number(leaf))
 
 
-def leaf_is_text(leaf: Column) -> Column:
-    return F.coalesce(leaf_type(leaf) == "STRING", F.lit(False))
+def read_leaves(df: DataFrame, keep: list[str], leaves: dict[str, Column]) -> DataFrame:
+    """Read named leaves by the numeric rule in three projections (leaf, raw double, finite).
 
+    Each step reuses its inputs, so the optimizer keeps the steps apart and the
+    JSON text check and typed read run once per leaf.
+    """
+    step = df.select(*keep, *[leaf.alias(f"__l_{name}") for name, leaf in leaves.items()])
+    step = step.select(*keep, *[leaf_raw_number(F.col(f"__l_{name}")).alias(f"__r_{name}") for name in leaves])
+    return step.select(*keep, *[finite_or_null(f"__r_{name}").alias(name) for name in leaves])
 
-def field_number(obj: Column, path: str) -> Column:
-    return leaf_number(F.try_variant_get(obj, path, "variant"))
 
+def leaf_is_text(leaf: Column) -> Column:
+    """Whether the leaf is a JSON string."""
+    return F.coalesce(F.to_json(leaf).startswith('"'), F.lit(False))
 
-def field_numbers(obj: Column, paths: list[str]) -> Column:
-    """Several leaves read by the numeric rule at once, as an array in ``paths`` order.
 
-    Applying the rule through one ``transform`` keeps a single copy of its code
-    however many fields are read.
-    """
-    leaves = F.array(*[F.try_variant_get(obj, path, "variant") for path in paths])
-    return F.transform(leaves, leaf_number)
+def field_number(obj: Column, path: str) -> Column:
+    return leaf_number(F.try_variant_get(obj, path, "variant"))
 
 
 def list_items(v: Column) -> Column:
@@ -100,11 +101,6 @@ def list_items(v: Column) -> Column:
     return F.try_variant_get(v, "$.list", "array<variant>")
 
 
-def _epoch_seconds(obj: Column) -> Column:
-    dt = field_number(obj, "$.dt")
-    return F.when(dt.isNotNull(), dt.cast("long"))
-
-
 def valid_feed(payloads: DataFrame, feeds: list[str]) -> DataFrame:
     """Valid responses of the given feeds with their parsed body in ``__json``."""
     return _judged(payloads.where(F.col("feed").isin(feeds))).where(F.col("valid"))
@@ -128,14 +124,15 @@ def parse_pollution(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     """
     items = pollution_items(payloads)
     paths = ["$.dt", "$.main.aqi", *[f"$.components.{p}" for p in POLLUTANTS]]
-    nums = items.select("fetch_id", "item_index", KEY, "feed", "landed_at",
-                        field_numbers(F.col("item"), paths).alias("__v"))
-    dt = F.col("__v")[0]
+    keep = ["fetch_id", "item_index", KEY, "feed", "landed_at"]
+    nums = read_leaves(items, keep, {f"__v{i}": F.try_variant_get("item", path, "variant")
+                                     for i, path in enumerate(paths)})
+    dt = F.col("__v0")
     rows = nums.select(
         "fetch_id", "item_index", KEY, "feed", "landed_at",
         F.when(dt.isNotNull(), dt.cast("long")).alias("unix_ts"),
-        F.coalesce(F.col("__v")[1].cast("int"), F.lit(0)).alias("ow_aqi"),
-        *[F.col("__v")[i + 2].alias(p) for i, p in enumerate(POLLUTANTS)],
+        F.coalesce(F.col("__v1").cast("int"), F.lit(0)).alias("ow_aqi"),
+        *[F.col(f"__v{i + 2}").alias(p) for i, p in enumerate(POLLUTANTS)],
     ).where(F.col("unix_ts").isNotNull())
     rows = rows.withColumn(TIME, F.timestamp_seconds("unix_ts"))
     rows = score_readings(rows)
@@ -163,9 +160,10 @@ def coerce_components(payloads: DataFrame) -> DataFrame:
                         leaf_is_text(F.col("leaf")).alias("was_text"))
 
 
-def _weather_fields(obj: Column) -> list[Column]:
-    values = field_numbers(obj, list(WEATHER_PATHS.values()))
-    return [values[i].alias(name) for i, name in enumerate(WEATHER_PATHS)]
+def _weather_leaves(obj: Column) -> dict[str, Column]:
+    leaves = {"__dt": F.try_variant_get(obj, "$.dt", "variant")}
+    leaves.update({name: F.try_variant_get(obj, path, "variant") for name, path in WEATHER_PATHS.items()})
+    return leaves
 
 
 def parse_current_weather(payloads: DataFrame) -> DataFrame:
@@ -174,12 +172,12 @@ def parse_current_weather(payloads: DataFrame) -> DataFrame:
     The time is ``dt`` or, when that is absent or unreadable, ``requested_at``.
     """
     valid = valid_feed(payloads, [CURRENT_WEATHER_FEED]).where(~F.col("body").rlike(r"^\s*\{\s*\}\s*$"))
-    out = valid.select("fetch_id", KEY, "landed_at", "requested_at", F.col(PARSED).alias("v"))
-    dt = _epoch_seconds(F.col("v"))
+    out = read_leaves(valid, ["fetch_id", KEY, "landed_at", "requested_at"], _weather_leaves(F.col(PARSED)))
+    dt = F.col("__dt")
     return out.select(
         "fetch_id", KEY, "landed_at",
-        F.coalesce(F.timestamp_seconds(dt), F.col("requested_at")).alias(TIME),
-        *_weather_fields(F.col("v")),
+        F.coalesce(F.timestamp_seconds(F.when(dt.isNotNull(), dt.cast("long"))), F.col("requested_at")).alias(TIME),
+        *WEATHER,
     )
 
 
@@ -188,11 +186,11 @@ def parse_forecast_weather(payloads: DataFrame) -> DataFrame:
     valid = valid_feed(payloads, [FORECAST_WEATHER_FEED])
     items = valid.select("fetch_id", KEY, "landed_at",
                          F.posexplode(list_items(F.col(PARSED))).alias("item_index", "item"))
-    dt = _epoch_seconds(F.col("item"))
-    out = items.select(
-        "fetch_id", F.col("item_index").cast("int").alias("item_index"), KEY, "landed_at",
-        F.timestamp_seconds(dt).alias(TIME), *_weather_fields(F.col("item")),
-    )
+    items = items.withColumn("item_index", F.col("item_index").cast("int"))
+    out = read_leaves(items, ["fetch_id", "item_index", KEY, "landed_at"], _weather_leaves(F.col("item")))
+    dt = F.col("__dt")
+    out = out.select("fetch_id", "item_index", KEY, "landed_at",
+                     F.timestamp_seconds(F.when(dt.isNotNull(), dt.cast("long"))).alias(TIME), *WEATHER)
     return out.where(F.col(TIME).isNotNull())
 
 
