@@ -77,7 +77,8 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     for f in stored.schema.fields:
         if f.name not in merged.columns:
             merged = merged.withColumn(f.name, F.lit(None).cast(f.dataType))
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    # One staging folder per table, overwritten by each upsert, so staged copies never pile up.
+    staging = f"{path.rstrip('/')}_staging"
     write_table(merged, staging)
     staged = spark.read.parquet(staging)
     (clustered(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
