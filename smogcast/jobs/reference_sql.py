@@ -295,6 +295,102 @@ k AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY rmse, fam, version
 SELECT name, version, model_name, rmse FROM k WHERE rn = 1
 """
 
+# Each station's zone: its timezone when it is a known zone name, else UTC.
+STATION_ZONES_SQL = """
+SELECT station_id, CASE WHEN timezone IN (SELECT name FROM pg_timezone_names()) THEN timezone ELSE 'UTC' END AS tz
+FROM stations
+"""
+
+# The hourly series with each reading's zone and local wall time.
+LOCAL_HOURLY_SQL = f"""
+WITH h AS ({HOURLY_SERIES_SQL}), z AS ({STATION_ZONES_SQL}),
+j AS (SELECT h.*, coalesce(z.tz, 'UTC') AS tz FROM h LEFT JOIN z USING (station_id))
+SELECT *, timezone(tz, event_time AT TIME ZONE 'UTC') AS local_time FROM j
+"""
+
+TIME_FEATURES_SQL = f"""
+SELECT station_id, event_time, CAST(hour(local_time) AS INTEGER) AS hour, CAST(day(local_time) AS INTEGER) AS day,
+       CAST(month(local_time) AS INTEGER) AS month, CAST(isodow(local_time) - 1 AS INTEGER) AS weekday,
+       CASE WHEN isodow(local_time) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM ({LOCAL_HOURLY_SQL})
+"""
+
+DISPLAY_TIME_SQL = f"""
+WITH l AS (SELECT *, CAST(epoch(local_time) - epoch(event_time) AS BIGINT) AS off FROM ({LOCAL_HOURLY_SQL}))
+SELECT station_id, event_time,
+       strftime(local_time, '%Y-%m-%dT%H:%M:%S') || CASE WHEN off < 0 THEN '-' ELSE '+' END
+         || lpad(CAST(abs(off) // 3600 AS VARCHAR), 2, '0') || lpad(CAST((abs(off) % 3600) // 60 AS VARCHAR), 2, '0')
+         AS event_time_local,
+       tz AS event_timezone
+FROM l
+"""
+
+STATION_DAILY_AQI_SQL = f"""
+WITH d AS (SELECT station_id, CAST(local_time AS DATE) AS local_date, count(*) AS hours, avg(aqi_score) AS mean_aqi,
+                  max(aqi_score) AS max_aqi
+           FROM ({LOCAL_HOURLY_SQL}) GROUP BY ALL)
+SELECT *, {_category('max_aqi')} AS worst_category FROM d
+"""
+
+HOURLY_PROFILE_SQL = f"""
+SELECT station_id, CAST(hour(local_time) AS INTEGER) AS hour, avg(aqi_score) AS mean, min(aqi_score) AS min,
+       max(aqi_score) AS max, count(aqi_score) AS count
+FROM ({LOCAL_HOURLY_SQL}) GROUP BY ALL
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+SELECT station_id, CAST(isodow(local_time) - 1 AS INTEGER) AS weekday, dayname(local_time) AS day_name,
+       avg(aqi_score) AS mean, min(aqi_score) AS min, max(aqi_score) AS max, count(aqi_score) AS count
+FROM ({LOCAL_HOURLY_SQL}) GROUP BY ALL
+"""
+
+POLLUTANT_SUMMARY_SQL = f"""
+WITH h AS ({HOURLY_SERIES_SQL}),
+u AS (UNPIVOT (SELECT station_id, co, no2, o3, so2, pm2_5, pm10, nh3 FROM h)
+      ON co, no2, o3, so2, pm2_5, pm10, nh3 INTO NAME pollutant VALUE value)
+SELECT station_id, pollutant, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.5) AS median, max(value) AS max
+FROM u GROUP BY ALL
+"""
+
+HISTORY_STATS_SQL = f"""
+WITH h AS ({HOURLY_SERIES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY event_time DESC) AS rn FROM h),
+v AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY event_time DESC) AS pos
+      FROM r WHERE rn <= 48 AND aqi_score IS NOT NULL),
+a AS (SELECT station_id, max(aqi_score) FILTER (WHERE pos = 1) AS last, max(aqi_score) FILTER (WHERE pos = 2) AS prev,
+             avg(aqi_score) FILTER (WHERE pos <= 3) AS m3, avg(aqi_score) FILTER (WHERE pos <= 24) AS m24
+      FROM v GROUP BY station_id)
+SELECT s.station_id, coalesce(last, 100.0) AS aqi_lag_1h, coalesce(m3, 100.0) AS aqi_rolling_3h,
+       coalesce(m24, 100.0) AS aqi_rolling_24h, coalesce(last - prev, 0.0) AS aqi_change_rate
+FROM stations s LEFT JOIN a USING (station_id)
+"""
+
+ALERT_SUMMARY_SQL = f"""
+WITH c AS ({NEWEST_FORECAST_PER_HOUR_SQL}),
+s AS (SELECT *, CASE alert_level WHEN 'sensitive_groups' THEN 1 WHEN 'unhealthy' THEN 2 WHEN 'very_unhealthy' THEN 3
+                  WHEN 'hazardous' THEN 4 ELSE 0 END AS sev,
+             alert_level IS NOT NULL AND alert_level <> 'normal' AS alerting FROM c),
+g AS (SELECT station_id, count(*) FILTER (WHERE alerting) AS alert_hours,
+             arg_max(alert_level, sev) FILTER (WHERE alerting) AS worst FROM s GROUP BY station_id)
+SELECT station_id, alert_hours, coalesce(worst, 'normal') AS worst_alert,
+       CASE coalesce(worst, 'normal') WHEN 'sensitive_groups' THEN 1 WHEN 'unhealthy' THEN 2 WHEN 'very_unhealthy' THEN 3
+            WHEN 'hazardous' THEN 4 ELSE 0 END AS worst_severity
+FROM g
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH c AS ({NEWEST_FORECAST_PER_HOUR_SQL}), h AS ({HOURLY_SERIES_SQL}),
+p AS (SELECT h.station_id, h.aqi_score AS y, c.predicted_aqi_score AS p
+      FROM c JOIN h ON c.station_id = h.station_id AND c.event_time = h.event_time
+      WHERE h.aqi_score IS NOT NULL AND c.predicted_aqi_score IS NOT NULL),
+g AS (SELECT station_id, count(*) AS n, avg((y - p) * (y - p)) AS mse, avg(abs(y - p)) AS mae,
+             sum((y - p) * (y - p)) AS sse, var_pop(y) * count(*) AS sst FROM p GROUP BY station_id)
+SELECT station_id, n, sqrt(mse) AS rmse, mae,
+       CASE WHEN n <= 1 THEN 0.0 WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END ELSE 1 - sse / sst END AS r2
+FROM g
+"""
+
 ORACLES = {
     "sub_indices": SUB_INDICES_SQL,
     "aqi_score": COMPONENT_SCORE_SQL,
@@ -324,4 +420,13 @@ ORACLES = {
     "recent_alerts": RECENT_ALERTS_SQL,
     "model_version": MODEL_VERSION_SQL,
     "model_selection": MODEL_SELECTION_SQL,
+    "time_features": TIME_FEATURES_SQL,
+    "display_time": DISPLAY_TIME_SQL,
+    "station_daily_aqi": STATION_DAILY_AQI_SQL,
+    "hourly_profile": HOURLY_PROFILE_SQL,
+    "weekday_profile": WEEKDAY_PROFILE_SQL,
+    "pollutant_summary": POLLUTANT_SUMMARY_SQL,
+    "history_stats": HISTORY_STATS_SQL,
+    "alert_summary": ALERT_SUMMARY_SQL,
+    "regression_metrics": REGRESSION_METRICS_SQL,
 }
