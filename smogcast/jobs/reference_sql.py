@@ -391,6 +391,47 @@ SELECT station_id, n, sqrt(mse) AS rmse, mae,
 FROM g
 """
 
+# Weather reduced to one row per station and instant: latest ingest, then source, then temperature.
+WEATHER_INSTANTS_SQL = f"""
+WITH w AS (
+  SELECT station_id, {_utc('event_time')} AS event_time, {_utc('ingested_at')} AS ingested_at,
+         CASE source WHEN 'cache' THEN 3 WHEN 'current' THEN 2 WHEN 'forecast' THEN 1 ELSE 0 END AS src,
+         {', '.join(f'{_clean(c)} AS {c}' for c in ['temp', 'feels_like', 'pressure', 'humidity', 'wind_speed', 'wind_deg', 'clouds'])}
+  FROM weather_obs),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, event_time
+        ORDER BY ingested_at DESC, src DESC, temp DESC NULLS LAST, feels_like DESC NULLS LAST, pressure DESC NULLS LAST,
+                 humidity DESC NULLS LAST, wind_speed DESC NULLS LAST, wind_deg DESC NULLS LAST,
+                 clouds DESC NULLS LAST) AS rn FROM w)
+SELECT station_id, event_time, temp, feels_like, pressure, humidity, wind_speed, wind_deg, clouds FROM r WHERE rn = 1
+"""
+
+# Nearest weather within 90 minutes on either side; equal distances pick the earlier row.
+ASOF_WEATHER_SQL = f"""
+WITH h AS (SELECT station_id, event_time FROM ({HOURLY_SERIES_SQL})), w AS ({WEATHER_INSTANTS_SQL}),
+b AS (SELECT h.station_id, h.event_time, w.event_time AS bt FROM h ASOF LEFT JOIN w
+      ON h.station_id = w.station_id AND h.event_time >= w.event_time),
+f AS (SELECT h.station_id, h.event_time, w.event_time AS ft FROM h ASOF LEFT JOIN w
+      ON h.station_id = w.station_id AND h.event_time <= w.event_time),
+c AS (SELECT b.station_id, b.event_time,
+             CASE WHEN bt IS NOT NULL AND b.event_time - bt <= INTERVAL 90 MINUTE
+                       AND (ft IS NULL OR ft - b.event_time > INTERVAL 90 MINUTE OR b.event_time - bt <= ft - b.event_time)
+                  THEN bt
+                  WHEN ft IS NOT NULL AND ft - b.event_time <= INTERVAL 90 MINUTE THEN ft END AS weather_time
+      FROM b JOIN f ON b.station_id = f.station_id AND b.event_time = f.event_time)
+SELECT c.station_id, c.event_time, c.weather_time, w.temp, w.feels_like, w.pressure, w.humidity, w.wind_speed,
+       w.wind_deg, w.clouds
+FROM c LEFT JOIN w ON c.station_id = w.station_id AND c.weather_time = w.event_time
+"""
+
+WEATHER_COVERAGE_SQL = f"""
+WITH a AS ({ASOF_WEATHER_SQL})
+SELECT station_id, avg(CASE WHEN coalesce(temp, feels_like, pressure, humidity, wind_speed, wind_deg, clouds) IS NULL
+                          THEN 0.0 ELSE 1.0 END) AS coverage,
+       CASE WHEN avg(CASE WHEN coalesce(temp, feels_like, pressure, humidity, wind_speed, wind_deg, clouds) IS NULL
+                          THEN 0.0 ELSE 1.0 END) >= 0.5 THEN 'cached' ELSE 'sparse' END AS strategy
+FROM a GROUP BY station_id
+"""
+
 ORACLES = {
     "sub_indices": SUB_INDICES_SQL,
     "aqi_score": COMPONENT_SCORE_SQL,
@@ -429,4 +470,6 @@ ORACLES = {
     "history_stats": HISTORY_STATS_SQL,
     "alert_summary": ALERT_SUMMARY_SQL,
     "regression_metrics": REGRESSION_METRICS_SQL,
+    "asof_weather": ASOF_WEATHER_SQL,
+    "weather_coverage": WEATHER_COVERAGE_SQL,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from smogcast.jobs import forecasts, models, readings
+from smogcast.jobs import featureset, forecasts, models, readings
 from smogcast.jobs.reference_sql import ORACLES
 from tests.compare import duck, same_rows, spark_rows
 
@@ -46,6 +46,8 @@ JOBS = {
     "history_stats": readings.history_stats,
     "alert_summary": forecasts.alert_summary,
     "regression_metrics": forecasts.regression_metrics,
+    "asof_weather": featureset.asof_weather,
+    "weather_coverage": featureset.weather_coverage,
 }
 
 
