@@ -28,14 +28,14 @@ def hourly_from_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every landed response; invalid ones go to a quarantine table with their raw body."""
+    """Check every landed response; invalid ones go to a quarantine table with their raw body."""
     t = tables(spark, base)
-    judged = pl.validate(t.provider_payloads)
+    checked = pl.validate(t.provider_payloads)
     out_dir = out_dir or run_dir(spark, "payload_validation")
-    quarantine = judged.where(~F.col("valid")).select(
+    quarantine = checked.where(~F.col("valid")).select(
         "fetch_id", KEY, "feed", "http_status", "landed_at", "reason", "body")
     store.append(quarantine, f"{out_dir}/quarantine")
-    return judged.select("fetch_id", KEY, "feed", "valid", "reason")
+    return checked.select("fetch_id", KEY, "feed", "valid", "reason")
 
 
 def parse_pollution(spark: SparkSession, base: str) -> DataFrame:

@@ -38,13 +38,13 @@ def validate(payloads: DataFrame) -> DataFrame:
     'malformed' when the body is not JSON, 'not_object' when it is JSON but
     not an object.  An object without data is valid.
     """
-    return _judged(payloads).drop(PARSED)
+    return _checked(payloads).drop(PARSED)
 
 
 PARSED = "__json"
 
 
-def _judged(payloads: DataFrame) -> DataFrame:
+def _checked(payloads: DataFrame) -> DataFrame:
     """Validation that keeps the parsed body (column ``__json``) so it is parsed only once."""
     body = F.col("body")
     df = payloads.withColumn(PARSED, F.when(F.col("http_status") == 200, parsed_body(body)))
@@ -103,7 +103,7 @@ def list_items(v: Column) -> Column:
 
 def valid_feed(payloads: DataFrame, feeds: list[str]) -> DataFrame:
     """Valid responses of the given feeds with their parsed body in ``__json``."""
-    return _judged(payloads.where(F.col("feed").isin(feeds))).where(F.col("valid"))
+    return _checked(payloads.where(F.col("feed").isin(feeds))).where(F.col("valid"))
 
 
 def pollution_items(payloads: DataFrame) -> DataFrame:
