@@ -15,10 +15,12 @@ def carry(rows: DataFrame, **named: str) -> DataFrame:
 
     Whatever the other columns are called, they can't clash with the operator's.
     """
+    # Without other columns something must stand in that isn't constant, or plans that read the same would differ.
+    filler = F.col(f"`{next(iter(named.values()))}`").isNull().alias("_")
     others = [F.col(f"`{c}`") for c in rows.columns if c not in named.values()]
     return rows.select(
         *[F.col(f"`{column}`").alias(name) for name, column in named.items()],
-        F.struct(*others or [F.lit(True).alias("_")]).alias("rest"),
+        F.struct(*others or [filler]).alias("rest"),
     )
 
 

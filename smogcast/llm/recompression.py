@@ -23,7 +23,7 @@ from smogcast.llm.words import mix
 
 @dataclass
 class Symbols:
-    """Symbols in text order; ``low`` to ``high`` are the words that settle each one."""
+    """Symbols in text order; ``low`` to ``high`` are the words that settle each one, ``length`` sums its words' sizes."""
 
     name: np.ndarray
     low: np.ndarray
@@ -72,10 +72,10 @@ def _pairs(s: Symbols, first: np.ndarray, seed: int) -> tuple[Symbols, np.ndarra
     return Symbols(name[kept], low[kept], high[kept], length[kept]), first[kept]
 
 
-def compress(words: np.ndarray, first: np.ndarray, rounds: int) -> Symbols:
+def compress(words: np.ndarray, sizes: np.ndarray, first: np.ndarray, rounds: int) -> Symbols:
     """Name the symbols of many texts after ``rounds`` rounds of pairs; ``first`` marks each text's first word."""
     at = np.arange(len(words))
-    symbols = Symbols(words, at, at + 1, np.ones(len(words), dtype=np.int64))
+    symbols = Symbols(words, at, at + 1, sizes)
     symbols, first = _runs(symbols, first)
     for seed in range(1, rounds + 1):
         symbols, first = _pairs(symbols, first, seed)

@@ -2,8 +2,8 @@
 
 Two passes over the texts find every repeated window of words without sorting
 all windows.  The first names symbols by recompression and picks for each window
-the longest symbol that the window itself settles, so equal windows pick equal
-symbols; about one symbol in nine words is sent on.  Only windows whose symbol
+the symbol of most letters that the window itself settles, so equal windows pick
+equal symbols; about one symbol in nine words is sent on.  Only windows whose symbol
 occurs elsewhere too are then hashed whole and compared.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogcast.llm.frames import carry, restore, stored, text_key
+from smogcast.llm.frames import carry, restore, text_key
 from smogcast.llm.recompression import compress
 from smogcast.llm.words import Words, mix, ranges, slices, split_words
 
@@ -46,7 +46,7 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, ...]:
     hashes = words.hashes()
     begins = np.zeros(len(hashes) + 1, dtype=bool)
     begins[words.first[:-1]] = True
-    symbols = compress(hashes, begins[:-1], ROUNDS)
+    symbols = compress(hashes, words.ends - words.starts, begins[:-1], ROUNDS)
     lead = np.searchsorted(np.maximum.accumulate(np.maximum(symbols.low, 0)), at)
     picked, longest = np.full(len(at), -1), np.zeros(len(at), dtype=np.int64)
     for step in range(window):
@@ -71,8 +71,8 @@ def _find_anchors(window: int):
             for part in slices(batch, "text"):
                 name, text, start, count = _anchors(split_words(part.column("text")), window)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name.view(np.int64)), part.column("id").take(pa.array(text)), part.column("key").take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                    names=["name", "id", "key", "start", "count"],
+                    [pa.array(name.view(np.int64)), part.column("id").take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
+                    names=["name", "id", "start", "count"],
                 )
 
     return find
@@ -87,13 +87,13 @@ def _hash_windows(window: int):
                 text = np.repeat(np.arange(len(part)), spans.value_lengths().to_numpy(zero_copy_only=False))
                 span = spans.flatten()
                 start, count = (span.field(f).to_numpy(zero_copy_only=False) for f in ("start", "count"))
-                at = ranges(start, count)
-                owner = np.repeat(text, count)
-                hashes = _window_hashes(words.hashes(), window)[at + words.first[owner]]
+                # Rows that share an id also get each other's spans, which may reach past a shorter text.
+                count = np.clip(np.diff(words.first)[text] - window + 1 - start, 0, count)
+                hashes = _window_hashes(words.hashes(), window)[ranges(start + words.first[text], count)]
+                edges = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(np.repeat(span.field("name").to_numpy(zero_copy_only=False), count)), pa.array(np.repeat(span.field("parts").to_numpy(zero_copy_only=False), count)),
-                     part.column("id").take(pa.array(owner)), part.column("key").take(pa.array(owner)), pa.array(at.astype(np.int32))],
-                    names=["hash", "name", "parts", "id", "key", "at"],
+                    [span.field("name"), span.field("parts"), part.column("id").take(pa.array(text)), part.column("key").take(pa.array(text)), span.field("start"), pa.ListArray.from_arrays(edges, hashes.view(np.int64))],
+                    names=["name", "parts", "id", "key", "start", "hashes"],
                 )
 
     return find
@@ -150,20 +150,22 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = carry(docs, id=id_column, text=text_column).withColumn("key", text_key())
     id_type = docs.schema[id_column].dataType.simpleString()
-    anchors = stored(texts.select("id", "key", "text").mapInArrow(_find_anchors(window), f"name long, id {id_type}, key long, start int, count int"), "anchors")
+    anchors = texts.select("id", "text").mapInArrow(_find_anchors(window), f"name long, id {id_type}, start int, count int")
     shared = anchors.groupBy("name").count().filter("count > 1").select("name", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
-    spans = anchors.join(shared, "name").groupBy(F.col("id").alias("span_id"), F.col("key").alias("span_key")).agg(F.collect_list(F.struct("name", "parts", "start", "count")).alias("spans"))
-    same = (F.col("id").eqNullSafe(F.col("span_id"))) & (F.col("key") == F.col("span_key"))
-    windows = texts.join(spans, same, "left").mapInArrow(_hash_windows(window), f"hash long, name long, parts int, id {id_type}, key long, at int")
+    spans = anchors.join(shared, "name").groupBy(F.col("id").alias("span_id")).agg(F.collect_list(F.struct("name", "parts", "start", "count")).alias("spans"))
+    same = F.col("id").eqNullSafe(F.col("span_id"))
+    hashed = texts.join(spans, same, "left").mapInArrow(_hash_windows(window), f"name long, parts int, id {id_type}, key long, start int, hashes array<long>")
 
-    # Very common windows are first ranked in parts by id; only the parts' first ones meet.
+    # Runs of windows travel together.  Very common ones are compared in parts by id; then only the parts' first ones meet.
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id"), "parts")).otherwise(0)
-    order = Window.partitionBy("hash", "name", "part").orderBy("id", "at")
-    ranked = windows.withColumn("part", part).withColumn("rank", F.rank().over(order))
-    heads = ranked.filter("rank = 1 and parts > 1").withColumn("rank", F.rank().over(Window.partitionBy("hash", "name").orderBy("id", "at")))
-    later = ranked.filter("rank > 1").select("id", "key", "at").union(heads.filter("rank > 1").select("id", "key", "at"))
-    later = later.groupBy(F.col("id").alias("span_id"), F.col("key").alias("span_key")).agg(F.collect_list("at").alias("later"))
+    windows = hashed.withColumn("part", part).repartition("name", "part").select("*", F.posexplode("hashes").alias("step", "hash")).withColumn("place", F.struct("id", (F.col("start") + F.col("step")).alias("at")))
+    compared = windows.select("name", "part", "parts", "hash", "key", "place", F.min("place").over(Window.partitionBy("name", "part", "hash")).alias("first"))
+    heads = compared.filter("parts > 1 and place = first").withColumn("first", F.min("place").over(Window.partitionBy("name", "hash")))
+    # Both readings ask for the same columns, so what was exchanged is used twice.
+    later = compared.filter("parts > 0 and place > first").select("place.*", "key").union(heads.filter("place > first").select("place.*", "key"))
+    later = later.groupBy("id", "key").agg(F.collect_list("at").alias("at")).groupBy(F.col("id").alias("span_id")).agg(F.collect_list(F.struct("key", "at")).alias("later"))
 
     rest = texts.schema["rest"].dataType.simpleString()
-    result = texts.join(later, same, "left").mapInArrow(_remove(window), f"id {id_type}, text string, rest {rest}, n_words long, n_removed long")
+    own = F.filter("later", lambda text: text["key"] == F.col("key"))[0]["at"]
+    result = texts.join(later, same, "left").withColumn("later", own).mapInArrow(_remove(window), f"id {id_type}, text string, rest {rest}, n_words long, n_removed long")
     return restore(result, docs, ["n_words", "n_removed"], id=id_column, text=text_column)
