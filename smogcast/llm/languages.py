@@ -121,7 +121,7 @@ def _predict(model: Model):
                     total = np.add.reduceat(model.bits[codes], offsets[filled], axis=0, dtype=np.float64)
                     best = total.argmin(axis=1)
                     share = 1 / np.exp2(total.min(axis=1, keepdims=True) - total).sum(axis=1)
-                    plain = np.maximum.reduceat((codes & 63) - 27 * ((codes & 63) > 26), offsets[filled]) > 0
+                    plain = np.logical_or.reduceat(((codes & 63) > 0) & ((codes & 63) < 27), offsets[filled])
                     for at, row in enumerate(filled.tolist()):
                         if plain[at] or any(c.isalpha() for c in part.column("text")[row].as_py()):
                             names[row], scores[row] = model.languages[best[at]], share[at]

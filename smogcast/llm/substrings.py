@@ -78,6 +78,14 @@ def _find_anchors(window: int):
     return find
 
 
+#: A spot is a word's number times this, plus some bits of its text's hash that tell rows of one id apart.
+SPOT = 1 << 16
+
+
+def _spots(part: pa.RecordBatch) -> np.ndarray:
+    return part.column("key").to_numpy() & (SPOT - 1)
+
+
 def _hash_windows(window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,9 +99,10 @@ def _hash_windows(window: int):
                 count = np.clip(np.diff(words.first)[text] - window + 1 - start, 0, count)
                 hashes = _window_hashes(words.hashes(), window)[ranges(start + words.first[text], count)]
                 edges = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+                spot = _spots(part)[text] + start.astype(np.int64) * SPOT
                 yield pa.RecordBatch.from_arrays(
-                    [span.field("name"), span.field("parts"), part.column("id").take(pa.array(text)), part.column("key").take(pa.array(text)), span.field("start"), pa.ListArray.from_arrays(edges, hashes.view(np.int64))],
-                    names=["name", "parts", "id", "key", "start", "hashes"],
+                    [span.field("name"), span.field("parts"), part.column("id").take(pa.array(text)), pa.array(spot), pa.ListArray.from_arrays(edges, hashes.view(np.int64))],
+                    names=["name", "parts", "id", "spot", "hashes"],
                 )
 
     return find
@@ -106,7 +115,9 @@ def _remove(window: int):
         text = np.repeat(np.arange(len(part)), np.nan_to_num(later.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
         if not len(text):
             return part.column("text"), total, np.zeros(len(part), np.int64)
-        at = later.flatten().to_numpy(zero_copy_only=False) + words.first[text]
+        spot = later.flatten().to_numpy(zero_copy_only=False)
+        own = spot & (SPOT - 1) == _spots(part)[text]
+        at = spot[own] // SPOT + words.first[text[own]]
         change = np.zeros(len(words.starts) + 1, dtype=np.int64)
         np.add.at(change, at, 1)
         np.add.at(change, at + window, -1)
@@ -154,18 +165,21 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = anchors.groupBy("name").count().filter("count > 1").select("name", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
     spans = anchors.join(shared, "name").groupBy(F.col("id").alias("span_id")).agg(F.collect_list(F.struct("name", "parts", "start", "count")).alias("spans"))
     same = F.col("id").eqNullSafe(F.col("span_id"))
-    hashed = texts.join(spans, same, "left").mapInArrow(_hash_windows(window), f"name long, parts int, id {id_type}, key long, start int, hashes array<long>")
+    hashed = texts.join(spans, same, "left").mapInArrow(_hash_windows(window), f"name long, parts int, id {id_type}, spot long, hashes array<long>")
 
     # Runs of windows travel together.  Very common ones are compared in parts by id; then only the parts' first ones meet.
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id"), "parts")).otherwise(0)
-    windows = hashed.withColumn("part", part).repartition("name", "part").select("*", F.posexplode("hashes").alias("step", "hash")).withColumn("place", F.struct("id", (F.col("start") + F.col("step")).alias("at")))
-    compared = windows.select("name", "part", "parts", "hash", "key", "place", F.min("place").over(Window.partitionBy("name", "part", "hash")).alias("first"))
-    heads = compared.filter("parts > 1 and place = first").withColumn("first", F.min("place").over(Window.partitionBy("name", "hash")))
+    windows = hashed.withColumn("part", part).repartition("name", "part").select("*", F.posexplode("hashes").alias("step", "hash"))
+    windows = windows.withColumn("place", F.struct("id", (F.col("spot") + F.col("step").cast("long") * SPOT).alias("spot")))
+    # Rows that share an id start together where their words' numbers are equal.
+    start = F.struct(F.col("place.id").alias("id"), F.floor(F.col("place.spot") / SPOT).alias("at"))
+    compared = windows.select("name", "part", "parts", "hash", "place", F.min("place").over(Window.partitionBy("name", "part", "hash")).alias("first"))
+    first = F.struct(F.col("first.id").alias("id"), F.floor(F.col("first.spot") / SPOT).alias("at"))
+    heads = compared.filter("parts > 1").filter(start == first).withColumn("first", F.min("place").over(Window.partitionBy("name", "hash")))
     # Both readings ask for the same columns, so what was exchanged is used twice.
-    later = compared.filter("parts > 0 and place > first").select("place.*", "key").union(heads.filter("place > first").select("place.*", "key"))
-    later = later.groupBy("id", "key").agg(F.collect_list("at").alias("at")).groupBy(F.col("id").alias("span_id")).agg(F.collect_list(F.struct("key", "at")).alias("later"))
+    later = compared.filter("parts > 0").filter(start > first).select("place.*").union(heads.filter(start > first).select("place.*"))
+    later = later.groupBy(F.col("id").alias("span_id")).agg(F.collect_list("spot").alias("later"))
 
     rest = texts.schema["rest"].dataType.simpleString()
-    own = F.filter("later", lambda text: text["key"] == F.col("key"))[0]["at"]
-    result = texts.join(later, same, "left").withColumn("later", own).mapInArrow(_remove(window), f"id {id_type}, text string, rest {rest}, n_words long, n_removed long")
+    result = texts.join(later, same, "left").mapInArrow(_remove(window), f"id {id_type}, text string, rest {rest}, n_words long, n_removed long")
     return restore(result, docs, ["n_words", "n_removed"], id=id_column, text=text_column)
