@@ -91,16 +91,6 @@ def to_ppm(value: Column, pollutant: str) -> Column:
     return to_ppb(value, pollutant) / F.lit(1000.0)
 
 
-def band_input(pollutant: str, value: Column | str) -> Column:
-    """The concentration in the unit of the pollutant's bands."""
-    value = clean_double(value)
-    if pollutant in ("o3", "co"):
-        return to_ppm(value, pollutant)
-    if pollutant in ("no2", "so2"):
-        return to_ppb(value, pollutant)
-    return value
-
-
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -14,6 +14,10 @@ DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _NOT_ZONES = {"Factory", "localtime", "posixrules", "posix", "right"}
 
 
+# Zones that Java knows by another name only.
+_JAVA_NAMES = {"ROC": "Asia/Taipei"}
+
+
 @lru_cache(maxsize=1)
 def iana_zones() -> tuple[str, ...]:
     """Zone names of the IANA time-zone database available to this Python."""
@@ -30,6 +34,8 @@ def local_time(ts: Column | str, tz: Column | str) -> Column:
     """Local wall-clock time of a UTC instant, for a session pinned to UTC."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     tz = F.col(tz) if isinstance(tz, str) else tz
+    for name, known in _JAVA_NAMES.items():
+        tz = F.when(tz == name, F.lit(known)).otherwise(tz)
     return F.from_utc_timestamp(ts, tz)
 
 

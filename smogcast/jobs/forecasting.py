@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from smogcast.jobs.common import AS_OF, clamp_n, hourly, tables
 from smogcast.operators import predictions as pred
 from smogcast.operators.profile import top_n
 from smogcast.plans import forecast as fc
-from smogcast.plans.registry import serving_linear_model
-from smogcast.session import run_dir
+from smogcast.plans.registry import linear_model_rows, serving_linear_model
+from smogcast.session import cut_lineage, run_dir
 from smogcast.sources import store
 
 FORECAST_COLUMNS = [KEY, TIME, HORIZON, "predicted_aqi_score", "predicted_aqi_level", "aqi_category", "alert_level"]
@@ -23,9 +25,13 @@ def forecast_horizon(spark: SparkSession, base: str, horizon: int | None = None)
     return fc.horizon_rows(t.provider_payloads, t.stations, horizon).select(KEY, TIME, HORIZON)
 
 
-def forecast_scores(t, horizon: int | None = None) -> DataFrame:
+def forecast_scores(t, horizon: int | None = None, without: DataFrame | None = None) -> DataFrame:
+    """Scores of the serving model for all stations but those in ``without``."""
     model = serving_linear_model(t.model_registry)
-    future = fc.future_inputs(t.provider_payloads, t.stations, horizon)
+    payloads = t.provider_payloads
+    if without is not None:
+        payloads = payloads.join(without, KEY, "left_anti")
+    future = fc.future_inputs(payloads, t.stations, horizon)
     return fc.recursive_forecast(future, fc.seeds(hourly(t)), model)
 
 
@@ -38,25 +44,29 @@ def predict(spark: SparkSession, base: str, horizon: int | None = None, store_re
             as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Annotated recursive forecast per station, optionally stored.
 
-    Storing upserts the forecast into the predictions table (newest run wins),
-    appends it to the prediction log and copies alerting rows to the alert table.
+    Storing upserts the forecast into the predictions table, where a row of the
+    newest ``as_of`` wins whatever the order of the runs, appends it to the
+    prediction log and copies alerting rows to the alert table.  Only this run's
+    rows are returned.
     """
     t = tables(spark, base)
     out = pred.annotate(forecast_scores(t, horizon)).select(*FORECAST_COLUMNS)
     if not store_results:
         return out
     out_dir = out_dir or run_dir(spark, "predict")
-    stamped = out.withColumn("created_at", F.lit(as_of).cast("timestamp"))
-    store.upsert(spark, f"{out_dir}/predictions", stamped, [KEY, TIME])
+    stamped = cut_lineage(out.withColumn("created_at", F.lit(as_of).cast("timestamp")))
+    run = stamped.withColumn("run_id", F.lit(uuid.uuid4().hex))
+    store.upsert(spark, f"{out_dir}/predictions", run, [KEY, TIME], order=[F.col("created_at"), F.col("run_id")])
     store.log_predictions(spark, stamped, out_dir)
-    return spark.read.parquet(f"{out_dir}/predictions").select(*FORECAST_COLUMNS)
+    return stamped.select(*FORECAST_COLUMNS)
 
 
 def alert_feed(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
     """Each station's alerts from the first source that has any.
 
     Sources in order: stored alerts; alerting rows among the 200 newest
-    current predictions; the alerting steps of a fresh forecast.
+    current predictions; the alerting steps of a fresh forecast, which is made
+    only for stations without the others, and for none if no model can serve.
     """
     t = tables(spark, base)
     n = clamp_n(n, 20, 1, 500)
@@ -64,6 +74,10 @@ def alert_feed(spark: SparkSession, base: str, n: int | None = None) -> DataFram
     stored = pred.recent_alerts(t.alert_log, n).withColumn("source", F.lit("stored_alerts"))
     recent = pred.alerts_among_recent(pred.newest_per_hour(t.forecast_log), n)
     recent = recent.withColumn("source", F.lit("recent_predictions"))
-    fresh = pred.annotate(forecast_scores(t)).where(pred.is_alert())
+    sources = [stored.select(*cols), recent.select(*cols)]
+    if linear_model_rows(t.model_registry).isEmpty():
+        return pred.first_available(sources)
+    served = stored.select(KEY).union(recent.select(KEY)).distinct()
+    fresh = pred.annotate(forecast_scores(t, without=served)).where(pred.is_alert())
     fresh = top_n(fresh, [KEY], [F.col(HORIZON).asc()], n).withColumn("source", F.lit("current_forecast"))
-    return pred.first_available([stored.select(*cols), recent.select(*cols), fresh.select(*cols)])
+    return pred.first_available([*sources, fresh.select(*cols)])

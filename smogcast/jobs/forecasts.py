@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcast.columns import KEY, TIME
+from smogcast.columns import HORIZON, KEY, TIME
 from smogcast.functions import scale
 from smogcast.functions.timeutil import display_time, utc_text
 from smogcast.jobs.common import AS_OF, clamp_n, hourly, newest_per_station, tables
@@ -115,6 +115,20 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     return pred.regression_metrics(pairs, "aqi_score", "predicted_aqi_score", [KEY])
 
 
+def forecast_accuracy_by_horizon(spark: SparkSession, base: str) -> DataFrame:
+    """Error of every logged forecast by lead time, also of those that a newer run replaced.
+
+    A lead time without any observed hour has 0 pairs and no errors.
+    """
+    t = tables(spark, base)
+    made = pred.annotate(pred.distinct_predictions(t.forecast_log)).withColumn(TIME, F.date_trunc("hour", TIME))
+    pairs = made.join(hourly(t).select(KEY, TIME, "aqi_score"), on=[KEY, TIME]).where(
+        F.col("aqi_score").isNotNull() & F.col("predicted_aqi_score").isNotNull())
+    found = pred.regression_metrics(pairs, "aqi_score", "predicted_aqi_score", [HORIZON])
+    every = t.forecast_log.select(HORIZON).distinct()
+    return every.join(found, HORIZON, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
 def prediction_log(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Append each station's newest forecast run to a prediction log and copy its alerts.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -191,28 +192,44 @@ def train(spark: SparkSession, base: str, out_dir: str | None = None, trained_at
     by_name = {m["candidate"]: m for m in metrics}
     best = min(CANDIDATES, key=lambda c: (by_name[c]["rmse"], CANDIDATES.index(c)))
     trained_at = trained_at or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    run_id, version = reg.next_run(spark, f"{out_dir}/model_registry")
     chosen = {"ridge": None, "random_forest": forest, "gradient_boosting": boosted}[best]
     summary = {k: float(by_name[best][k]) for k in ("rmse", "mae", "r2")}
     if chosen is None:
-        model = fit.linear_model(version=1)
-        row = reg.registry_row(spark, model, "sklearn", summary, trained_at, run_id=1)
+        model = fit.linear_model(version=version)
+        row = reg.registry_row(spark, model, "sklearn", summary, trained_at, run_id=run_id)
         importance = native_importance_of(train_rows, model)
     else:
-        chosen.write().overwrite().save(f"{out_dir}/model")
-        model = reg.LinearModel(0.0, {}, features=selected, version=1)
-        row = reg.registry_row(spark, model, "spark_ml", summary, trained_at, run_id=1).withColumn(
+        chosen.write().save(f"{out_dir}/models/{version}")
+        model = reg.LinearModel(0.0, {}, features=selected, version=version)
+        row = reg.registry_row(spark, model, "spark_ml", summary, trained_at, run_id=run_id).withColumn(
             "model_name", F.lit(best)).withColumn("intercept", F.lit(None).cast("double")).withColumn(
             "coefficients", F.lit(None).cast("array<struct<feature:string,weight:double>>"))
         imp = [(f, float(v)) for f, v in zip(selected, chosen.featureImportances.toArray())]
         importance = spark.createDataFrame(imp, "feature STRING, importance DOUBLE")
     store.append(row, f"{out_dir}/model_registry")
-    importance.write.mode("overwrite").parquet(f"{out_dir}/importance")
+    importance.write.parquet(f"{out_dir}/importance/version={version}")
     out = spark.createDataFrame(
         [(m["candidate"], m["rmse"], m["mae"], m["r2"], m["candidate"] == best) for m in metrics],
         "candidate STRING, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, selected BOOLEAN")
     return out
 
 
+def score_with_saved(spark: SparkSession, out_dir: str, rows: DataFrame, version: int | None = None) -> DataFrame:
+    """Score feature rows with a model that :func:`train` saved, by default the newest, whatever its kind."""
+    saved = spark.read.parquet(f"{out_dir}/model_registry")
+    if version is not None:
+        saved = saved.where(F.col("version") == version)
+    row = saved.orderBy(F.desc("version")).first()
+    if row is None:
+        raise ValueError("no such saved model")
+    if row["model_type"] != "spark_ml":
+        model = reg.serving_linear_model(saved)
+        return rows.withColumn("prediction", model.prediction(rows.columns))
+    kind = {"random_forest": RandomForestRegressionModel, "gradient_boosting": GBTRegressionModel}[row["model_name"]]
+    return tr.predict_ml(kind.load(f"{out_dir}/models/{row['version']}"), rows, list(row["feature_columns"]))
+
+
 # --- explanations ---------------------------------------------------------------------
 
 def native_importance_of(train_rows: DataFrame, model: reg.LinearModel, n: int = 12) -> DataFrame:

@@ -9,7 +9,6 @@ from smogcast.columns import CALENDAR, HORIZON, KEY, LAGS, POLLUTANTS, TIME, WEA
 from smogcast.functions.timeutil import calendar_columns, valid_zone
 from smogcast.operators.asof import asof_nearest
 from smogcast.operators.lags import lag_features
-from smogcast.session import bounded_broadcast
 
 WEATHER_TOLERANCE_SECONDS = 90 * 60
 
@@ -26,7 +25,7 @@ def station_zones(stations: DataFrame) -> DataFrame:
 
 def with_zone(df: DataFrame, stations: DataFrame) -> DataFrame:
     """Attach each row's station zone; stations missing from the registry use UTC."""
-    zones = bounded_broadcast(station_zones(stations))
+    zones = station_zones(stations)
     out = df.join(zones, on=KEY, how="left")
     return out.withColumn("tz", F.coalesce(F.col("tz"), F.lit("UTC")))
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.columns import MODEL_FEATURES
 from smogcast.functions.scale import finite_or_null
+from smogcast.sources.store import read_stored
 
 APPROVED = ["approved", "production", "prod"]
-SUPPORTED_MODEL_TYPES = ["sklearn", "tensorflow_keras"]
+SUPPORTED_MODEL_TYPES = ["sklearn", "tensorflow_keras", "spark_ml"]
 # Candidate families in tie-break order.
 MODEL_ORDER = ["ridge", "random_forest", "hist_gradient_boosting", "dense_network"]
 DEFAULT_MODEL_NAME = "aqi_model"
@@ -29,6 +30,15 @@ def choose_version(registry: DataFrame, pinned: int | None = None) -> DataFrame:
     return best.select("name", F.col("__b.v").alias("version"), F.col("__b.r").alias("reason"))
 
 
+def next_run(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The next free run id and version of the registry stored at ``path``, both 1 when there is none yet."""
+    stored = read_stored(spark, path)
+    if stored is None:
+        return 1, 1
+    row = stored.agg(F.max("run_id").alias("run"), F.max("version").alias("version")).first()
+    return (row["run"] or 0) + 1, (row["version"] or 0) + 1
+
+
 def family_rank(col: str = "model_name") -> Column:
     expr = None
     for i, name in enumerate(MODEL_ORDER):

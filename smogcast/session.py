@@ -6,11 +6,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
-# Dimension tables at or under this many rows may be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -18,6 +15,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -38,11 +36,14 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run) is a private folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a local run whose
+    session names none gets a private folder; on a cluster the executors could
+    not read each other's files there, so that is an error.
     """
     base = _configured_checkpoint_dir(spark)
     if base is None:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="smogcast-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
@@ -58,10 +59,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so lost executors recompute nothing upstream."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension only after checking its row count; larger ones are shuffled."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

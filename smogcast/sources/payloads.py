@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from smogcast.columns import KEY, POLLUTANTS, TIME, WEATHER
 from smogcast.functions.scale import finite_or_null, score_readings
-from smogcast.session import bounded_broadcast
 
 POLLUTION_FEEDS = ["air_pollution", "air_pollution/forecast", "air_pollution/history"]
 CURRENT_WEATHER_FEED = "weather"
@@ -26,9 +25,26 @@ WEATHER_PATHS = {
 }
 
 
-def parsed_body(body: Column | str = "body") -> Column:
-    body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body)
+def with_parsed(df: DataFrame, name: str, body: Column) -> DataFrame:
+    """Add the parsed ``body``, NULL unless the whole text is one JSON value.
+
+    The parser stops behind the first value it reads.  So it reads an array of
+    the body and an end mark; the mark comes second only if nothing follows or
+    cuts short the body's own value.  Of a repeated key the last value counts.
+    """
+    df = df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"__end"]'))))
+    whole = F.try_variant_get(name, "$[1]", "string") == "__end"
+    return df.withColumn(name, F.when(whole, F.try_variant_get(name, "$[0]", "variant")))
+
+
+def whole_number(value: Column, least: int, most: int, kind: str) -> Column:
+    """The number without its fraction, or NULL when it lies outside the range."""
+    return F.when(value.between(float(least), float(most)), value.cast(kind))
+
+
+def epoch_seconds(value: Column) -> Column:
+    """Epoch seconds of the years 1 to 9999; anything else is unreadable."""
+    return whole_number(value, -62_135_596_800, 253_402_300_799, "long")
 
 
 def validate(payloads: DataFrame) -> DataFrame:
@@ -47,7 +63,7 @@ PARSED = "__json"
 def _checked(payloads: DataFrame) -> DataFrame:
     """Validation that keeps the parsed body (column ``__json``) so it is parsed only once."""
     body = F.col("body")
-    df = payloads.withColumn(PARSED, F.when(F.col("http_status") == 200, parsed_body(body)))
+    df = with_parsed(payloads, PARSED, F.when(F.col("http_status") == 200, body))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("status"))
         .when(body.isNull() | body.rlike(r"^\s*$"), F.lit("empty"))
@@ -92,10 +108,6 @@ def leaf_is_text(leaf: Column) -> Column:
     return F.coalesce(F.to_json(leaf).startswith('"'), F.lit(False))
 
 
-def field_number(obj: Column, path: str) -> Column:
-    return leaf_number(F.try_variant_get(obj, path, "variant"))
-
-
 def list_items(v: Column) -> Column:
     """The ``list`` array of a parsed body as an array of variants (NULL when absent)."""
     return F.try_variant_get(v, "$.list", "array<variant>")
@@ -130,13 +142,13 @@ def parse_pollution(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     dt = F.col("__v0")
     rows = nums.select(
         "fetch_id", "item_index", KEY, "feed", "landed_at",
-        F.when(dt.isNotNull(), dt.cast("long")).alias("unix_ts"),
-        F.coalesce(F.col("__v1").cast("int"), F.lit(0)).alias("ow_aqi"),
+        epoch_seconds(dt).alias("unix_ts"),
+        F.coalesce(whole_number(F.col("__v1"), -(2**31), 2**31 - 1, "int"), F.lit(0)).alias("ow_aqi"),
         *[F.col(f"__v{i + 2}").alias(p) for i, p in enumerate(POLLUTANTS)],
     ).where(F.col("unix_ts").isNotNull())
     rows = rows.withColumn(TIME, F.timestamp_seconds("unix_ts"))
     rows = score_readings(rows)
-    places = bounded_broadcast(stations.select(KEY, "city", "lat", "lon"))
+    places = stations.select(KEY, "city", "lat", "lon")
     return rows.join(places, on=KEY, how="left")
 
 
@@ -148,8 +160,8 @@ PARSED_POLLUTION_COLUMNS = [
 
 def coerce_components(payloads: DataFrame) -> DataFrame:
     """Every pollutant leaf of pollution responses read as a number, with its JSON type."""
-    rows = payloads.where(F.col("feed").startswith("air_pollution")).select(
-        "fetch_id", parsed_body("body").alias("v"), F.col("body"))
+    rows = with_parsed(payloads.where(F.col("feed").startswith("air_pollution")), "v", F.col("body"))
+    rows = rows.select("fetch_id", "v", "body")
     rows = rows.where(F.col("v").isNotNull() & F.col("body").rlike(r"^\s*\{"))
     items = rows.select("fetch_id", F.posexplode(list_items(F.col("v"))).alias("item_index", "item"))
     comps = items.select(
@@ -176,7 +188,7 @@ def parse_current_weather(payloads: DataFrame) -> DataFrame:
     dt = F.col("__dt")
     return out.select(
         "fetch_id", KEY, "landed_at",
-        F.coalesce(F.timestamp_seconds(F.when(dt.isNotNull(), dt.cast("long"))), F.col("requested_at")).alias(TIME),
+        F.coalesce(F.timestamp_seconds(epoch_seconds(dt)), F.col("requested_at")).alias(TIME),
         *WEATHER,
     )
 
@@ -190,8 +202,6 @@ def parse_forecast_weather(payloads: DataFrame) -> DataFrame:
     out = read_leaves(items, ["fetch_id", "item_index", KEY, "landed_at"], _weather_leaves(F.col("item")))
     dt = F.col("__dt")
     out = out.select("fetch_id", "item_index", KEY, "landed_at",
-                     F.timestamp_seconds(F.when(dt.isNotNull(), dt.cast("long"))).alias(TIME), *WEATHER)
+                     F.timestamp_seconds(epoch_seconds(dt)).alias(TIME), *WEATHER)
     return out.where(F.col(TIME).isNotNull())
 
-
-WEATHER_ROW_COLUMNS = [KEY, TIME, *WEATHER]

@@ -11,20 +11,25 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.columns import KEY, TIME
+from smogcast.sources.tables import is_missing
 
 DATE_PARTITION = "event_date"
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None when there is none yet; any other failure is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
 
 
 def with_date_partition(df: DataFrame, time_col: str = TIME) -> DataFrame:
@@ -32,14 +37,12 @@ def with_date_partition(df: DataFrame, time_col: str = TIME) -> DataFrame:
 
 
 def clustered(df: DataFrame) -> DataFrame:
-    """Cluster rows by date (and station, when present) before a partitioned write.
+    """Bring the rows of a date together before a partitioned write.
 
-    Each date then goes to few tasks instead of every task writing a small file
-    per date; adaptive execution merges small shuffle partitions, while a large
-    date still spreads over several tasks by station.
+    Adaptive execution merges small dates and splits large ones, so the number
+    of files follows the data's size.
     """
-    keys = [DATE_PARTITION] + ([KEY] if KEY in df.columns else [])
-    return df.repartition(*[F.col(k) for k in keys])
+    return df.hint("rebalance", DATE_PARTITION)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -56,7 +59,14 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     in ``incoming`` are read and rewritten.  Returns the number of touched
     dates (0 for empty input, which changes nothing).
     """
-    incoming = with_date_partition(incoming, time_col)
+    incoming = with_date_partition(incoming, time_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge(spark, path, incoming, keys, order)
+    finally:
+        incoming.unpersist()
+
+
+def _merge(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], order: list[Column] | None) -> int:
     # The set of touched dates is bounded by the calendar span of the input.
     dates = [r[0] for r in incoming.select(DATE_PARTITION).distinct().collect()]
     if not dates:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from smogcast.functions.scale import clean_double
@@ -67,12 +66,19 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: clean_double(c) for c in doubles}) if doubles else df
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is no table: no such path, or a folder without files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def scan_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table with a declared schema; a missing table is an empty one."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         df = spark.createDataFrame([], schema)
     return nan_to_null(df)
 
@@ -93,11 +99,3 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read(self.spark, self.base, name)
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
-def literal_timestamp(text: str):
-    return F.to_timestamp(F.lit(text))
