@@ -25,6 +25,9 @@ ROUNDS = 3
 #: Occurrences of one symbol that may meet in one task.
 GROUP_ROWS = 200_000
 
+#: Windows in one run at most: a number's bits tell which of them are repeats.
+RUN = 32
+
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -61,6 +64,8 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, ...]:
     name = np.where(alone, _window_hashes(hashes, window)[at], symbols.name[picked])
     new = np.ones(len(at), dtype=bool)
     new[1:] = alone[1:] | (picked[1:] != picked[:-1]) | (text[1:] != text[:-1])
+    place = np.arange(len(at))
+    new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % RUN == 0
     lead = np.flatnonzero(new)
     return name[lead], text[lead], at[lead] - words.first[text[lead]], np.diff(lead, append=len(at))
 
@@ -113,11 +118,13 @@ def _remove(window: int):
         words, later = split_words(part.column("text")), part.column("later")
         total = np.diff(words.first)
         text = np.repeat(np.arange(len(part)), np.nan_to_num(later.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
+        runs = later.flatten()
         if not len(text):
             return part.column("text"), total, np.zeros(len(part), np.int64)
-        spot = later.flatten().to_numpy(zero_copy_only=False)
+        spot, repeats = (runs.field(f).to_numpy(zero_copy_only=False) for f in ("spot", "repeats"))
         own = spot & (SPOT - 1) == _spots(part)[text]
-        at = spot[own] // SPOT + words.first[text[own]]
+        run, step = np.nonzero(repeats[own][:, None] >> np.arange(RUN) & 1)
+        at = (spot[own] // SPOT + words.first[text[own]])[run] + step
         change = np.zeros(len(words.starts) + 1, dtype=np.int64)
         np.add.at(change, at, 1)
         np.add.at(change, at + window, -1)
@@ -170,15 +177,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Runs of windows travel together.  Very common ones are compared in parts by id; then only the parts' first ones meet.
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id"), "parts")).otherwise(0)
     windows = hashed.withColumn("part", part).repartition("name", "part").select("*", F.posexplode("hashes").alias("step", "hash"))
-    windows = windows.withColumn("place", F.struct("id", (F.col("spot") + F.col("step").cast("long") * SPOT).alias("spot")))
     # Rows that share an id start together where their words' numbers are equal.
-    start = F.struct(F.col("place.id").alias("id"), F.floor(F.col("place.spot") / SPOT).alias("at"))
-    compared = windows.select("name", "part", "parts", "hash", "place", F.min("place").over(Window.partitionBy("name", "part", "hash")).alias("first"))
-    first = F.struct(F.col("first.id").alias("id"), F.floor(F.col("first.spot") / SPOT).alias("at"))
-    heads = compared.filter("parts > 1").filter(start == first).withColumn("first", F.min("place").over(Window.partitionBy("name", "hash")))
+    windows = windows.withColumn("place", F.struct("id", (F.floor(F.col("spot") / SPOT) + F.col("step")).alias("at")))
+    compared = windows.select("name", "part", "parts", "hash", "spot", "step", "place", F.min("place").over(Window.partitionBy("name", "part", "hash")).alias("first"))
+    heads = compared.filter("parts > 1 and place = first").withColumn("first", F.min("place").over(Window.partitionBy("name", "hash")))
     # Both readings ask for the same columns, so what was exchanged is used twice.
-    later = compared.filter("parts > 0").filter(start > first).select("place.*").union(heads.filter(start > first).select("place.*"))
-    later = later.groupBy(F.col("id").alias("span_id")).agg(F.collect_list("spot").alias("later"))
+    repeats = F.bit_or(F.expr("shiftleft(1L, step)")).alias("repeats")
+    later = compared.filter("parts > 0 and place > first").groupBy("name", "part", F.col("place.id").alias("id"), "spot").agg(repeats).select("id", "spot", "repeats")
+    later = later.union(heads.filter("place > first").groupBy("name", "hash", F.col("place.id").alias("id"), "spot").agg(repeats).select("id", "spot", "repeats"))
+    later = later.groupBy(F.col("id").alias("span_id")).agg(F.collect_list(F.struct("spot", "repeats")).alias("later"))
 
     rest = texts.schema["rest"].dataType.simpleString()
     result = texts.join(later, same, "left").mapInArrow(_remove(window), f"id {id_type}, text string, rest {rest}, n_words long, n_removed long")
