@@ -172,17 +172,30 @@ STREAM_FEATURE_COLUMNS = [KEY, TIME, "pm2_5", "pm10", "temp", "hour", "aqi_lag_1
                           "aqi_rolling_24h", "aqi_change_rate", "aqi_score", "aqi_category", "primary_pollutant"]
 
 
-def stream_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Run the ingest stream over the landed responses until caught up; return the stored feature table."""
+def _run_stream(spark: SparkSession, base: str, root: str, log_only: bool) -> None:
+    """Run the ingest stream over the landed responses until caught up."""
     from smogcast.sources.tables import table_path
     from smogcast.streaming import ingest as streaming
 
-    t = tables(spark, base)
-    root = out_dir or run_dir(spark, "stream_ingest")
     # A glob lets the file source watch a single landed file as well as a folder of them.
     source = table_path(base, "provider_payloads").rstrip("/") + "*"
-    query = streaming.start(spark, source, t.stations, root)
+    query = streaming.start(spark, source, tables(spark, base).stations, root, log_only=log_only)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def stream_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest stream over the landed responses until caught up; return the stored feature table."""
+    root = out_dir or run_dir(spark, "stream_ingest")
+    _run_stream(spark, base, root, log_only=False)
     return spark.read.parquet(f"{root}/features").select(*STREAM_FEATURE_COLUMNS)
+
+
+def stream_ingest_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per landing date, responses accepted and quarantined and keys upserted, from the stream's own batch log."""
+    from smogcast.streaming import ingest as streaming
+
+    root = out_dir or run_dir(spark, "stream_ingest_report")
+    _run_stream(spark, base, root, log_only=True)
+    return streaming.report(spark.read.parquet(streaming.IngestStore(root).log))

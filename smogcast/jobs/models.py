@@ -69,13 +69,13 @@ def batch_score(spark: SparkSession, base: str) -> DataFrame:
     return feats.select(KEY, TIME, model.prediction(feats.columns).alias("prediction"))
 
 
-def aligned_values(feats: DataFrame, model: reg.LinearModel) -> DataFrame:
-    """One row per feature row and model input position with the value it feeds (gaps 0)."""
+def aligned_values(feats: DataFrame, model: reg.LinearModel, *keep: str) -> DataFrame:
+    """One row per feature row and model input position with the value it feeds (gaps 0) and the columns ``keep``."""
     cells = []
     for pos, name in reg.model_positions(model):
         value = F.coalesce(finite_or_null(name), F.lit(0.0)) if name in feats.columns else F.lit(0.0)
         cells.append(F.struct(F.lit(pos).alias("position"), F.lit(name).alias("feature"), value.alias("value")))
-    return feats.select(KEY, TIME, F.explode(F.array(*cells)).alias("c")).select(KEY, TIME, "c.*")
+    return feats.select(KEY, TIME, *keep, F.explode(F.array(*cells)).alias("c")).select(KEY, TIME, *keep, "c.*")
 
 
 def align_features(spark: SparkSession, base: str) -> DataFrame:
@@ -92,11 +92,10 @@ def select_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_rows(t) -> tuple[DataFrame, list[str]]:
-    """Labelled feature rows, imputed with column medians and split by time (checkpointed)."""
-    feats = cut_lineage(tr.labelled(features(t)))
+    """Labelled feature rows, split by time (checkpointed) and imputed with column medians."""
+    feats = cut_lineage(tr.temporal_split(tr.labelled(features(t))))
     selected = tr.selected_features(feats)
-    medians = tr.column_medians(feats, selected)
-    return tr.temporal_split(tr.impute(feats, medians)), selected
+    return tr.impute(feats, tr.column_medians(feats, selected)), selected
 
 
 def median_impute(spark: SparkSession, base: str) -> DataFrame:
@@ -141,8 +140,8 @@ def baseline_metrics(rows: DataFrame) -> DataFrame:
 
 def baselines(spark: SparkSession, base: str) -> DataFrame:
     """Holdout error of the three naive predictors."""
-    feats = tr.temporal_split(tr.labelled(features(tables(spark, base))))
-    return baseline_metrics(feats)
+    rows = tr.temporal_split(tr.labelled(features(tables(spark, base))))
+    return baseline_metrics(cut_lineage(rows.select("part", TARGET, "aqi_lag_1h", "aqi_rolling_24h")))
 
 
 def _tree_predictions(spark, base, fitter, **params) -> DataFrame:
@@ -232,6 +231,12 @@ def score_with_saved(spark: SparkSession, out_dir: str, rows: DataFrame, version
 
 # --- explanations ---------------------------------------------------------------------
 
+def _top_importances(importances: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most important features, of a table with one row per feature."""
+    out = top_n(importances.withColumn("__k", F.lit(1)), ["__k"], [F.col("importance").desc(), F.col("feature").asc()], n)
+    return out.select("feature", "importance", "rank")
+
+
 def native_importance_of(train_rows: DataFrame, model: reg.LinearModel, n: int = 12) -> DataFrame:
     """|weight| times the population standard deviation of the fed value over training rows."""
     vals = aligned_values(train_rows, model)
@@ -239,8 +244,7 @@ def native_importance_of(train_rows: DataFrame, model: reg.LinearModel, n: int =
     weights = train_rows.sparkSession.createDataFrame(
         [(f, float(model.weights.get(f, 0.0))) for f in dict.fromkeys(model.features)], "feature STRING, w DOUBLE")
     imp = stds.join(F.broadcast(weights), "feature").select("feature", (F.abs("w") * F.col("sd")).alias("importance"))
-    out = top_n(imp.withColumn("__k", F.lit(1)), ["__k"], [F.col("importance").desc(), F.col("feature").asc()], n)
-    return out.select("feature", "importance", "rank")
+    return _top_importances(imp, n)
 
 
 def native_importance(spark: SparkSession, base: str) -> DataFrame:
@@ -259,19 +263,17 @@ def shap_of(test_rows: DataFrame, model: reg.LinearModel, sample: int = 120, exp
     distributed top-k; the last ``explained`` are explained against the mean
     of the last ``background``.
     """
-    picked = test_rows.orderBy(F.col(TIME).desc(), F.col(KEY).desc()).limit(sample)
+    picked = cut_lineage(test_rows.orderBy(F.col(TIME).desc(), F.col(KEY).desc()).limit(sample))
     # The sample is bounded by ``sample`` rows, so numbering it in one partition is cheap.
     picked = picked.withColumn("__pos", F.row_number().over(
         Window.orderBy(F.col(TIME).desc(), F.col(KEY).desc())))
-    vals = aligned_values(picked, model).join(picked.select(KEY, TIME, "__pos"), [KEY, TIME])
+    vals = aligned_values(picked, model, "__pos")
     bg = vals.where(F.col("__pos") <= background).groupBy("feature").agg(F.avg("value").alias("bg"))
     weights = test_rows.sparkSession.createDataFrame(
         [(f, float(model.weights.get(f, 0.0))) for f in dict.fromkeys(model.features)], "feature STRING, w DOUBLE")
     contrib = vals.where(F.col("__pos") <= explained).join(bg, "feature").join(F.broadcast(weights), "feature")
     contrib = contrib.select("feature", F.abs(F.col("w") * (F.col("value") - F.col("bg"))).alias("c"))
-    imp = contrib.groupBy("feature").agg(F.avg("c").alias("importance")).withColumn("__k", F.lit(1))
-    out = top_n(imp, ["__k"], [F.col("importance").desc(), F.col("feature").asc()], n)
-    return out.select("feature", "importance", "rank")
+    return _top_importances(contrib.groupBy("feature").agg(F.avg("c").alias("importance")), n)
 
 
 def shap_importance(spark: SparkSession, base: str) -> DataFrame:
@@ -293,28 +295,40 @@ def refresh_explanations(spark: SparkSession, base: str, out_dir: str | None = N
     return out
 
 
-def model_info(spark: SparkSession, base: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+def model_info(spark: SparkSession, base: str, as_of: str = "2026-07-01 00:00:00",
+               trained_dir: str | None = None) -> DataFrame:
     """Serving version, data freshness and top importances of the default model.
 
-    Importance comes from the serving linear model's weights; freshness is the
-    share of stations whose newest reading is fresh at ``as_of``.
+    With ``trained_dir``, the folder that :func:`train` writes to, its registry
+    and the importances stored for the serving version are used.  Where none are
+    stored they come from the weights of the serving version or, if that is not
+    a linear model, of the newest one that is; ``importance_version`` tells which.
+    Freshness is the share of stations whose newest reading is fresh at ``as_of``.
     """
     from smogcast.jobs.common import hourly
     from smogcast.operators.quality import freshness
 
     t = tables(spark, base)
-    version = reg.choose_version(t.model_registry).where(F.col("name") == reg.DEFAULT_MODEL_NAME).first()
+    registry = spark.read.parquet(f"{trained_dir}/model_registry") if trained_dir else t.model_registry
+    version = reg.choose_version(registry).where(F.col("name") == reg.DEFAULT_MODEL_NAME).first()
+    if version is None:
+        raise ValueError(f"no registered model named {reg.DEFAULT_MODEL_NAME!r}")
     fresh = freshness(t.stations.select(KEY), hourly(t), as_of).agg(
         F.max("latest_time").alias("newest_reading"),
         F.avg((F.col("status") == "fresh").cast("double")).alias("fresh_share")).first()
-    model = serving_model(t)
-    feats = tr.temporal_split(tr.labelled(features(t)))
-    imp = native_importance_of(feats.where(F.col("part") == "train"), model)
+    stored = store.read_stored(spark, f"{trained_dir}/importance/version={version['version']}") if trained_dir else None
+    if stored is not None:
+        source, used, imp = "stored", version["version"], _top_importances(stored.select("feature", "importance"), 12)
+    else:
+        own = registry.where(F.col("version") == version["version"])
+        model = reg.serving_linear_model(registry if reg.linear_model_rows(own).isEmpty() else own)
+        feats = tr.temporal_split(tr.labelled(features(t)))
+        source, used, imp = "native", model.version, native_importance_of(feats.where(F.col("part") == "train"), model)
     return imp.select(
         F.lit(reg.DEFAULT_MODEL_NAME).alias("name"),
-        F.lit(version["version"] if version else None).cast("int").alias("serving_version"),
-        F.lit(version["reason"] if version else None).cast("string").alias("reason"),
+        F.lit(version["version"]).cast("int").alias("serving_version"),
+        F.lit(version["reason"]).alias("reason"),
         F.lit(fresh["newest_reading"]).cast("timestamp").alias("newest_reading"),
         F.lit(fresh["fresh_share"]).cast("double").alias("fresh_share"),
-        F.lit(model.version).cast("int").alias("linear_model_version"),
-        F.lit("native").alias("importance_source"), "feature", "importance", "rank")
+        F.lit(used).cast("int").alias("importance_version"),
+        F.lit(source).alias("importance_source"), "feature", "importance", "rank")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +86,39 @@ def test_accuracy_by_lead_time(spark, small_dir):
     log = tables.read(spark, small_dir, "forecast_log")
     assert set(found) == {r[0] for r in log.select("forecast_horizon").distinct().collect()}
     assert all((r.n == 0) == (r.rmse is None) and (r.n == 0 or r.rmse >= r.mae >= 0) for r in found.values())
+
+
+def test_context_is_found_in_older_dates_for_sparse_stations_only(spark):
+    start = datetime(2026, 1, 1)
+    hours = [(1, start + timedelta(hours=k)) for k in range(240)] + [(2, start + timedelta(hours=12 * k)) for k in range(20)]
+    air = spark.createDataFrame(hours, "station_id BIGINT, event_time TIMESTAMP").withColumn("event_date", F.to_date("event_time"))
+    t0 = {1: datetime(2026, 1, 9, 5), 2: datetime(2026, 1, 8, 12), 3: datetime(2026, 1, 8)}
+    affected = spark.createDataFrame(list(t0.items()), "station_id BIGINT, t0 TIMESTAMP")
+    got = sorted((r.station_id, r.event_time) for r in ingest.with_context(air, affected, date(2026, 1, 5)).collect())
+    want = []
+    for station, first in t0.items():
+        mine = [h for h in hours if h[0] == station]
+        want += [h for h in mine if h[1] < first][-24:] + [h for h in mine if h[1] >= first]
+    assert got == sorted(want)
+
+
+def test_batch_log_counts_a_replay_once_and_a_key_on_each_landing_date(spark, tmp_path):
+    stations = spark.createDataFrame([(1, "a", 0.0, 0.0, "UTC"), (2, "b", 0.0, 0.0, "UTC")], STATIONS)
+    body = '{"list":[{"dt":%d,"main":{"aqi":4},"components":{"pm2_5":80}}]}'
+    first = _landed(spark, [body % 1700000000, body % 1700000000, body % 1700000100, "junk"])
+    second = _landed(spark, [body % 1700000000]).withColumn("landed_at", F.lit("2026-01-02").cast("timestamp"))
+    weather = _landed(spark, ['{"dt":1700000000,"main":{"temp":5}}'], "weather")
+    store = ingest.IngestStore(str(tmp_path))
+    for number, batch in enumerate([first, weather, second]):
+        ingest.log_batch(batch, number, stations, store)
+    ingest.log_batch(first, 0, stations, store)
+    rows = ingest.report(spark.read.parquet(store.log)).orderBy("landed_date").collect()
+    assert [tuple(r) for r in rows] == [(date(2026, 1, 1), 4, 1, 2, 1), (date(2026, 1, 2), 1, 0, 1, 0)]
+
+
+def test_model_info_takes_stored_importances(spark, small_dir, tmp_path):
+    row = registry.registry_row(spark, registry.LinearModel(0.0, {"hour": 1.0}, version=3, features=["hour"]), "sklearn", {}, "2026-01-01", 1)
+    row.write.parquet(f"{tmp_path}/model_registry")
+    spark.createDataFrame([("hour", 0.25), ("pm2_5", 0.75)], "feature STRING, importance DOUBLE").write.parquet(f"{tmp_path}/importance/version=3")
+    info = models.model_info(spark, small_dir, trained_dir=str(tmp_path)).orderBy("rank").collect()
+    assert [(r.serving_version, r.importance_version, r.importance_source, r.feature) for r in info] == [(3, 3, "stored", "pm2_5"), (3, 3, "stored", "hour")]
