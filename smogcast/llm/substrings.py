@@ -166,12 +166,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stay as they are.  A null id sorts first.  Rows that share an id count as
     one document at the same place, so a repeated row loses nothing to its copy.
     """
-    texts = carry(docs, id=id_column, text=text_column).withColumn("key", text_key())
+    # A struct is never null itself, so plain equality joins null ids too, and on the same partitioning as the groups.
+    owner = F.struct("id")
+    texts = carry(docs, id=id_column, text=text_column).withColumn("key", text_key()).withColumn("owner", owner)
     id_type = docs.schema[id_column].dataType.simpleString()
     anchors = texts.select("id", "text").mapInArrow(_find_anchors(window), f"name long, id {id_type}, start int, count int")
     shared = anchors.groupBy("name").count().filter("count > 1").select("name", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
-    spans = anchors.join(shared, "name").groupBy(F.col("id").alias("span_id")).agg(F.collect_list(F.struct("name", "parts", "start", "count")).alias("spans"))
-    same = F.col("id").eqNullSafe(F.col("span_id"))
+    spans = anchors.join(shared, "name").groupBy(owner.alias("span_owner")).agg(F.collect_list(F.struct("name", "parts", "start", "count")).alias("spans"))
+    same = F.col("owner") == F.col("span_owner")
     hashed = texts.join(spans, same, "left").mapInArrow(_hash_windows(window), f"name long, parts int, id {id_type}, spot long, hashes array<long>")
 
     # Runs of windows travel together.  Very common ones are compared in parts by id; then only the parts' first ones meet.
@@ -185,7 +187,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     repeats = F.bit_or(F.expr("shiftleft(1L, step)")).alias("repeats")
     later = compared.filter("parts > 0 and place > first").groupBy("name", "part", F.col("place.id").alias("id"), "spot").agg(repeats).select("id", "spot", "repeats")
     later = later.union(heads.filter("place > first").groupBy("name", "hash", F.col("place.id").alias("id"), "spot").agg(repeats).select("id", "spot", "repeats"))
-    later = later.groupBy(F.col("id").alias("span_id")).agg(F.collect_list(F.struct("spot", "repeats")).alias("later"))
+    later = later.groupBy(owner.alias("span_owner")).agg(F.collect_list(F.struct("spot", "repeats")).alias("later"))
 
     rest = texts.schema["rest"].dataType.simpleString()
     result = texts.join(later, same, "left").mapInArrow(_remove(window), f"id {id_type}, text string, rest {rest}, n_words long, n_removed long")
