@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogcast.llm.frames import carry, restore, text_key
+from smogcast.llm.frames import carry, restore, stored, text_key
 from smogcast.llm.recompression import compress
 from smogcast.llm.words import Words, mix, ranges, slices, split_words
 
@@ -171,7 +171,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = carry(docs, id=id_column, text=text_column).withColumn("key", text_key()).withColumn("owner", owner)
     id_type = docs.schema[id_column].dataType.simpleString()
     anchors = texts.select("id", "text").mapInArrow(_find_anchors(window), f"name long, id {id_type}, start int, count int")
+    # Stored, so that the join below exchanges both sides for itself and Spark can split its common names.
     shared = anchors.groupBy("name").count().filter("count > 1").select("name", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
+    shared = stored(shared, "shared-names")
     spans = anchors.join(shared, "name").groupBy(owner.alias("span_owner")).agg(F.collect_list(F.struct("name", "parts", "start", "count")).alias("spans"))
     same = F.col("owner") == F.col("span_owner")
     hashed = texts.join(spans, same, "left").mapInArrow(_hash_windows(window), f"name long, parts int, id {id_type}, spot long, hashes array<long>")
