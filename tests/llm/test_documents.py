@@ -66,6 +66,17 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def _least_linked(sets: list[set], percent: int) -> list[int]:
+    """The smallest number that each set reaches by links between any two."""
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    return root
+
+
 def test_near_duplicates_equal_links_of_all_pairs(spark):
     draw = random.Random(3)
     base = [f"w{draw.randrange(900)}" for _ in range(400)]
@@ -76,12 +87,8 @@ def test_near_duplicates_equal_links_of_all_pairs(spark):
             copy[draw.randrange(400)] = "edited"
         texts.append(" ".join(copy))
     texts.append(" ".join(base))
-    sets, root = [_shingles(t) for t in texts], list(range(len(texts)))
-    for a in range(len(sets)):
-        for b in range(a):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                low, high = sorted((root[a], root[b]))
-                root = [low if r == high else r for r in root]
+    sets = [_shingles(t) for t in texts]
+    root = _least_linked(sets, 85)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_documents.group_near_duplicates(rows, percent=85).orderBy("doc_id").collect()
     assert [r.n_shingles for r in found] == [len(s) for s in sets]
@@ -89,6 +96,21 @@ def test_near_duplicates_equal_links_of_all_pairs(spark):
     assert [r.kept for r in found] == [k == r for k, r in enumerate(root)]
 
 
+def test_copies_are_linked_without_their_original(spark, monkeypatch):
+    monkeypatch.setattr(near_documents, "BLOCK_ROWS", 50)
+    draw = random.Random(4)
+    base = [f"w{draw.randrange(9000)}" for _ in range(400)]
+    texts = []
+    for k in range(300):
+        copy = list(base)
+        for at in draw.sample(range(400), 4):
+            copy[at] = f"edit{k}"
+        texts.append(" ".join(copy))
+    root = _least_linked([_shingles(t) for t in texts], 85)
+    found = near_documents.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=85)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == root
+
+
 @pytest.mark.parametrize("edits", [0, 1, 2])
 def test_repeated_lines_equal_comparison_with_all_earlier_ones(spark, edits):
     draw = random.Random(edits)
