@@ -46,7 +46,7 @@ def plan_packs(histogram: dict[int, int], size: int) -> tuple[list[tuple[int, in
     """Place pieces into packs of ``size`` by the number of pieces of each length only.
 
     Lengths are placed longest first, each into the shortest pack so far if it fits there, else into
-    a new one.  Equal packs are handled as one pattern with a count.  Returns, for runs of pieces of
+    a new one; only as many are opened as the pieces left of that length fill.  Equal packs are handled as one pattern with a count.  Returns, for runs of pieces of
     one length, ``(length, first rank, count, first sequence, offset)``, and the number of packs.
     """
     free: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
@@ -58,8 +58,8 @@ def plan_packs(histogram: dict[int, int], size: int) -> tuple[list[tuple[int, in
             while room >= length and not free[room]:
                 room -= 1
             if room < length:
-                first, count, room = packs, left, size
-                packs += left
+                first, count, room = packs, -(-left // (size // length)), size
+                packs += count
             else:
                 first, count = free[room].pop()
             taken = min(left, count)

@@ -187,6 +187,20 @@ def test_packs_are_nearly_full():
     assert sum(k * n for k, n in histogram.items()) / (100 * packs) > 0.97
 
 
+@pytest.mark.parametrize("histogram, most", [({300: 1000}, 334), ({900: 50, 300: 1000, 100: 80}, 384), ({1: 5000}, 5)])
+def test_equal_short_pieces_share_packs(histogram, most):
+    slots, packs = packing.plan_packs(histogram, 1024)
+    assert packs == most
+    filled = {}
+    for length, _, count, first, offset in slots:
+        for pack in range(first, first + count):
+            assert filled.get(pack, 0) == offset
+            filled[pack] = offset + length
+    assert sorted(filled) == list(range(packs)) and max(filled.values()) <= 1024
+    for length, wanted in histogram.items():
+        assert sorted(rank + k for own, rank, count, _, _ in slots if own == length for k in range(count)) == list(range(wanted))
+
+
 def test_shards_are_exact_and_random(spark):
     rows = spark.createDataFrame([(k if k % 50 else None, "same" if k % 3 else None) for k in range(1000)], "doc_id long, text string")
     found = shards.shuffle_into_shards(rows, shards=7).toPandas()
