@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcast.llm.frames import carry, stored
+from smogcast.llm.words import slices
 
 #: How byte-level vocabularies cut a text into pieces that are encoded apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,17 +32,35 @@ def _tokenise(ranks: dict[bytes, int], size: int, end: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            rows, starts, lengths, sums, totals = [], [], [], [], []
-            for row, text in enumerate(batch.column("text")):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end], dtype="<u4")
-                for start in range(0, len(ids), size):
-                    piece = ids[start : start + size]
-                    rows.append(row), starts.append(start), lengths.append(len(piece)), sums.append(zlib.crc32(piece)), totals.append(len(ids))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), *[pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals)]], names=["id", "start", "length", "ids_crc32", "doc_tokens"])
+            for part in slices(batch, "text"):
+                rows, starts, lengths, pieces, totals = [], [], [], [np.zeros(0, np.int32)], []
+                for row, text in enumerate(part.column("text")):
+                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end], dtype=np.int32)
+                    for start in range(0, len(ids), size):
+                        piece = ids[start : start + size]
+                        rows.append(row), starts.append(start), lengths.append(len(piece)), pieces.append(piece), totals.append(len(ids))
+                edges = pa.array(np.cumsum([0, *lengths]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(pa.array(rows, pa.int64())), *[pa.array(x, pa.int64()) for x in (starts, lengths, totals)], pa.ListArray.from_arrays(edges, pa.array(np.concatenate(pieces)))],
+                    names=["id", "start", "length", "doc_tokens", "ids"],
+                )
 
     return tokenise
 
 
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch.column("ids")]
+        yield batch.drop_columns(["ids"]).append_column("ids_crc32", pa.array(sums, pa.int64()))
+
+
+def replace_ids_by_checksums(packed: DataFrame) -> DataFrame:
+    """Put ``ids_crc32``, the checksum of the ids as little-endian 32-bit numbers, in place of ``ids``."""
+    rest = packed.drop("ids")
+    kinds = [f"`{field.name}` {field.dataType.simpleString()}" for field in rest.schema]
+    return packed.select(*rest.columns, "ids").mapInArrow(_checksums, ", ".join([*kinds, "ids_crc32 long"]))
+
+
 def plan_packs(histogram: dict[int, int], size: int) -> tuple[list[tuple[int, int, int, int, int]], int]:
     """Place pieces into packs of ``size`` by the number of pieces of each length only.
 
@@ -75,9 +94,8 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: st
     """Lay all documents out in sequences of at most ``size`` tokens, each document closed by the id ``end``.
 
     Documents longer than a sequence are cut; every token lies in one piece.  Returns a row for each
-    piece: the id column, ``start`` (tokens of the document before it), ``length``, ``ids_crc32``
-    (checksum of its ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and
-    ``offset`` there.  The vocabulary is read from ``ranks_path`` on the driver, by default from
+    piece: the id column, ``start`` (tokens of the document before it), ``length``, ``ids`` (its
+    tokens), ``doc_tokens``, ``sequence_id`` and ``offset`` there.  The vocabulary is read from ``ranks_path`` on the driver, by default from
     ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
 
     A null text counts as empty and takes one token.  Repeated rows are packed each.
@@ -86,12 +104,12 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: st
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = carry(docs, id=id_column, text=text_column).select("id", "text")
-    pieces = stored(texts.mapInArrow(_tokenise(ranks, size, end), f"id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"), "pieces")
+    pieces = stored(texts.mapInArrow(_tokenise(ranks, size, end), f"id {id_type}, start long, length long, doc_tokens long, ids array<int>"), "pieces")
 
     # Common lengths are ranked in parts, whose first ranks follow from their counts.
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     parts = spark.createDataFrame([(n, -(-c // GROUP_ROWS)) for n, c in counts.items()], "length long, parts long")
-    pieces = pieces.join(F.broadcast(parts), "length").withColumn("order", F.xxhash64("id", "start", "ids_crc32")).withColumn("part", F.pmod("order", "parts"))
+    pieces = pieces.join(F.broadcast(parts), "length").withColumn("order", F.xxhash64("id", "start", "ids")).withColumn("part", F.pmod("order", "parts"))
     starts, before = [], dict.fromkeys(counts, 0)
     for length, part, count in sorted(tuple(r) for r in pieces.groupBy("length", "part").count().collect()):
         starts.append((length, part, before[length]))
@@ -104,4 +122,4 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: st
     slots = spark.createDataFrame(plan_packs(counts, size)[0], "slot_length long, low long, count long, sequence long, offset long")
     fits = (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("low") + F.col("count"))
     packed = ranked.join(F.broadcast(slots), fits).withColumn("sequence_id", F.col("sequence") + F.col("rank") - F.col("low"))
-    return packed.select(F.col("id").alias(id_column), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packed.select(F.col("id").alias(id_column), "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
