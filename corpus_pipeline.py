@@ -14,9 +14,9 @@ from smogcast.llm.substrings import remove_repeats
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and name the language where it is missing."""
-    found = identify_languages(docs, train(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a letter, and name the language where it is missing and any could be learned."""
+    found = identify_languages(docs, train(docs)).filter(F.col("text").rlike("\\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def _shortened(found: DataFrame, docs: DataFrame, removed: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from smogcast.llm import byte_pairs, languages, lines, near_documents, packing, shards, substrings
 
 SCHEMA = "doc_id long, text string, rest string, n_words string"
@@ -231,6 +232,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in found)
 
 
+@pytest.mark.parametrize("known, named", [(None, None), ("en", "en")])
+def test_documents_stay_when_no_language_is_known(spark, known, named):
+    rows = [(1, "some words", known), (2, "été", None), (3, "12 — !?", None), (4, None, None), (5, "", None)]
+    found = corpus_pipeline.language_id(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted((r.doc_id, r.lang) for r in found.collect()) == [(1, named), (2, named)]
+
+
 def test_empty_tables(none, ranks):
     results = [
         substrings.remove_repeats(none), near_documents.group_near_duplicates(none), lines.remove_repeated_lines(none), byte_pairs.encode_texts(none, ranks),
