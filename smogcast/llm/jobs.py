@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcast.llm import byte_pairs, languages, lines, near_documents, near_vectors, nearest, packing, shards, substrings
+from smogcast.llm import byte_pairs, copies, languages, lines, near_documents, near_vectors, nearest, packing, shards, substrings, vector_codes, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,26 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: lines, lines removed as repeats of earlier ones, and the text that is left."""
     return lines.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of eight parts, its error, that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(_table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    return codes.withColumn("codebooks_sha256", F.lit(books.sha256()))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened coordinates along the four leading components, with figures on the fit."""
+    vectors = _table(spark, folder, "embeddings")
+    fit = whitening.fit_whitening(vectors, components=4, scale=256)
+    rows = whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(share)) for share in (fit.explained if fit else [])]).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fit.count if fit else None).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(fit.identity_error if fit else None).cast("double").alias("identity_error"),
+    )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts, ignoring the case of A to Z, and whether it is the one that stays."""
+    return copies.find_copies(_table(spark, folder, "documents"))
