@@ -50,7 +50,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of sequences of at most 1024 tokens, with checksums of their ids."""
-    packed = packing.replace_ids_by_checksums(packing.pack_documents(_table(spark, folder, "documents"), size=1024, end=0))
+    packed = packing.pack_documents(_table(spark, folder, "documents"), size=1024, end=0)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

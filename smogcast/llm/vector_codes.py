@@ -153,14 +153,15 @@ def _blocks(parts: int):
         )
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held = None
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= BLOCK_ROWS:
-                yield build(pa.Table.from_batches(held))
-                held = []
-        if sum(map(len, held)):
-            yield build(pa.Table.from_batches(held))
+            new = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, new]) if held else new
+            while len(held) >= BLOCK_ROWS:
+                yield build(held.slice(0, BLOCK_ROWS))
+                held = held.slice(BLOCK_ROWS)
+        if held:
+            yield build(held)
 
     return blocks
 

@@ -169,19 +169,21 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs, ranks):
         assert bytes(row.decoded).decode() == (text or "")
 
 
-def test_packing_keeps_every_id_once(docs):
+@pytest.mark.parametrize("run_tokens", [1 << 22, 500])
+def test_packing_keeps_every_id_once(docs, monkeypatch, run_tokens):
+    monkeypatch.setattr(packing, "RUN_TOKENS", run_tokens)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    packed = packing.pack_documents(docs, size=64)
-    found = packed.toPandas()
-    sums = {(r.doc_id, r.start): r.ids_crc32 for r in packing.replace_ids_by_checksums(packed).collect()}
+    found = packing.pack_documents(docs.repartition(3), size=64).toPandas()
     for doc_id, text in enumerate(_texts()):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
         own = found[found.doc_id == doc_id].sort_values("start")
         assert own.length.sum() == len(ids) == own.doc_tokens.iloc[0]
         assert np.concatenate(own.ids.tolist()).tolist() == ids.tolist() and all(len(r.ids) == r.length for r in own.itertuples())
-        assert all(zlib.crc32(ids[r.start : r.start + r.length]) == sums[doc_id, r.start] for r in own.itertuples())
+        assert all(zlib.crc32(ids[r.start : r.start + r.length]) == r.ids_crc32 for r in own.itertuples())
     for _, own in found.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 64
+    assert sorted(found.sequence_id.unique()) == list(range(found.sequence_id.nunique()))
+    assert found.sequence_id.nunique() <= 1.1 * found.length.sum() / 64 + 3
 
 
 def test_packs_are_nearly_full():
