@@ -14,15 +14,16 @@ from smogcast.llm.substrings import remove_repeats
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and name the language where it is missing and any could be learned."""
-    found = identify_languages(docs, train(docs)).filter(F.col("text").rlike("\\p{L}"))
+    """Drop repeated rows and documents without a letter; name the language where it is missing and any could be learned."""
+    found = identify_languages(docs.distinct(), train(docs)).filter(F.col("text").rlike("\\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def _shortened(found: DataFrame, docs: DataFrame, removed: str) -> DataFrame:
     """Documents with their new length; those that lost everything go."""
     left = found.filter((F.col(removed) == 0) | F.col("text").rlike("\\S"))
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    lengths = {"n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return left.withColumns(lengths).select(docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
