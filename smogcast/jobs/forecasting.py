@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from smogcast.columns import HORIZON, KEY, TIME
 from smogcast.jobs.common import AS_OF, clamp_n, hourly, tables
+from smogcast.jobs.models import load_saved, saved_run, train
 from smogcast.operators import predictions as pred
 from smogcast.operators.profile import top_n
 from smogcast.plans import forecast as fc
+from smogcast.plans.trees import TreeEnsemble
 from smogcast.plans.registry import linear_model_rows, serving_linear_model
 from smogcast.session import cut_lineage, run_dir
 from smogcast.sources import store
@@ -40,6 +42,26 @@ def recursive_forecast(spark: SparkSession, base: str, horizon: int | None = Non
     return forecast_scores(tables(spark, base), horizon)
 
 
+def forecast_with_saved(spark: SparkSession, base: str, trained_dir: str, horizon: int | None = None) -> DataFrame:
+    """Each station's recursive forecast with the newest model saved in ``trained_dir``, linear or trees."""
+    t = tables(spark, base)
+    run = saved_run(spark, trained_dir)
+    model = load_saved(spark, trained_dir, run)
+    fold = fc.recursive_tree_forecast if isinstance(model, TreeEnsemble) else fc.recursive_forecast
+    scores = fold(fc.future_inputs(t.provider_payloads, t.stations, horizon), fc.seeds(hourly(t)), model)
+    return pred.annotate(scores).select(F.lit(run["model_name"]).alias("candidate"), *FORECAST_COLUMNS)
+
+
+def retrain_and_forecast(spark: SparkSession, base: str, horizon: int | None = None, out_dir: str | None = None, **training) -> DataFrame:
+    """Train the candidates, save and reload the best of them, and forecast every station with it.
+
+    ``training`` goes to :func:`smogcast.jobs.models.train`.
+    """
+    out_dir = out_dir or run_dir(spark, "retrain")
+    train(spark, base, out_dir=out_dir, **training)
+    return forecast_with_saved(spark, base, out_dir, horizon)
+
+
 def predict(spark: SparkSession, base: str, horizon: int | None = None, store_results: bool = True,
             as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Annotated recursive forecast per station, optionally stored.

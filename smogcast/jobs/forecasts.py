@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from smogcast.columns import HORIZON, KEY, TIME
 from smogcast.functions import scale
-from smogcast.functions.timeutil import display_time, utc_text
+from smogcast.functions.timeutil import display_time, local_time, utc_text
 from smogcast.jobs.common import AS_OF, clamp_n, hourly, newest_per_station, tables
 from smogcast.operators import predictions as pred
+from smogcast.operators.episodes import unhealthy_episodes
 from smogcast.plans.features import with_zone
 from smogcast.session import run_dir
 from smogcast.sources import store
@@ -68,7 +69,7 @@ def daily_summary(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     cur = pred.newest_per_hour(t.forecast_log).where(F.col("predicted_aqi_score").isNotNull())
     cur = with_zone(cur, t.stations)
-    cur = cur.withColumn("local_date", F.to_date(F.from_utc_timestamp(F.col(TIME), F.col("tz"))))
+    cur = cur.withColumn("local_date", F.to_date(local_time(TIME, "tz")))
     out = cur.groupBy(KEY, "local_date").agg(
         F.min("predicted_aqi_score").alias("min_aqi"), F.avg("predicted_aqi_score").alias("mean_aqi"),
         F.max("predicted_aqi_score").alias("max_aqi"),
@@ -129,6 +130,12 @@ def forecast_accuracy_by_horizon(spark: SparkSession, base: str) -> DataFrame:
     return every.join(found, HORIZON, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
+def pollution_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Every spell of unhealthy air with its length and peak, and how long before it a forecast first warned."""
+    t = tables(spark, base)
+    return unhealthy_episodes(hourly(t), t.forecast_log)
+
+
 def prediction_log(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Append each station's newest forecast run to a prediction log and copy its alerts.
 

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogcast.columns import KEY, TARGET, TIME
+from smogcast.columns import HORIZON, KEY, TARGET, TIME
 from smogcast.functions.scale import finite_or_null
-from smogcast.jobs.common import features, tables
+from smogcast.jobs.common import features, hourly, tables
 from smogcast.operators.predictions import regression_metrics
 from smogcast.operators.profile import top_n
+from smogcast.plans import leadtime as lead
 from smogcast.plans import registry as reg
 from smogcast.plans import training as tr
+from smogcast.plans.trees import TreeEnsemble, read_trees
 from smogcast.session import cut_lineage, run_dir
 from smogcast.sources import store
 
 CANDIDATES = ["ridge", "random_forest", "gradient_boosting"]
+# How the registry marks models that Spark saved itself, and the classes that load them.
+TREE_MODEL_TYPE = "spark_ml"
+TREE_MODELS = {"random_forest": RandomForestRegressionModel, "gradient_boosting": GBTRegressionModel}
 BASELINES = ["persistence", "rolling_24h_mean", "training_mean"]
 
 
@@ -146,7 +154,7 @@ def baselines(spark: SparkSession, base: str) -> DataFrame:
 
 def _tree_predictions(spark, base, fitter, **params) -> DataFrame:
     rows, selected = training_rows(tables(spark, base))
-    model = fitter(rows.where(F.col("part") == "train"), selected, **params)
+    model = fitter(tr.training_vectors(rows.where(F.col("part") == "train"), selected), **params)
     test = rows.where(F.col("part") == "test")
     return tr.predict_ml(model, test, selected).select(KEY, TIME, "prediction")
 
@@ -161,8 +169,24 @@ def gradient_boosting(spark: SparkSession, base: str, rounds: int = 250) -> Data
     return _tree_predictions(spark, base, tr.fit_gradient_boosting, rounds=rounds)
 
 
+def fit_candidates(train_rows: DataFrame, selected: list[str], candidates: list[str], num_trees: int, rounds: int) -> dict:
+    """Fit the named candidates side by side.
+
+    Each pass of tree training is a short job that leaves cores idle at its end, so Spark interleaves the fits' jobs.
+    """
+    vectors = tr.training_vectors(train_rows, selected) if set(candidates) - {"ridge"} else None
+    fits = {
+        "ridge": lambda: tr.fit_ridge(train_rows, selected),
+        "random_forest": lambda: tr.fit_random_forest(vectors, num_trees=num_trees),
+        "gradient_boosting": lambda: tr.fit_gradient_boosting(vectors, rounds=rounds),
+    }
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(train_rows.sparkSession)(fits[name])) for name in candidates}
+        return {name: fit.result() for name, fit in running.items()}
+
+
 def train(spark: SparkSession, base: str, out_dir: str | None = None, trained_at: str | None = None,
-          num_trees: int = 250, rounds: int = 250) -> DataFrame:
+          num_trees: int = 250, rounds: int = 250, candidates: list[str] = CANDIDATES) -> DataFrame:
     """Fit ridge, random forest and gradient boosting, compare them with the baselines and register the best.
 
     The selected model is saved with its feature list, a registry row with its
@@ -177,31 +201,29 @@ def train(spark: SparkSession, base: str, out_dir: str | None = None, trained_at
     if n_train < tr.MIN_TRAIN_ROWS:
         raise ValueError(f"only {n_train} training rows; at least {tr.MIN_TRAIN_ROWS} are needed")
     test = rows.where(F.col("part") == "test")
-    fit = tr.fit_ridge(train_rows, selected)
-    forest = tr.fit_random_forest(train_rows, selected, num_trees=num_trees)
-    boosted = tr.fit_gradient_boosting(train_rows, selected, rounds=rounds)
-    scored = [test.select(TARGET, F.lit("ridge").alias("candidate"), fit.prediction().alias("p"))]
-    for name, model in (("random_forest", forest), ("gradient_boosting", boosted)):
-        pred = tr.predict_ml(model, test, selected)
-        scored.append(pred.select(TARGET, F.lit(name).alias("candidate"), F.col("prediction").alias("p")))
-    long = scored[0].unionByName(scored[1]).unionByName(scored[2])
-    cand = regression_metrics(long, TARGET, "p", ["candidate"])
+    fits = fit_candidates(train_rows, selected, candidates, num_trees, rounds)
+    scored = [
+        test.select(TARGET, F.lit(name).alias("candidate"), fit.prediction().alias("p")) if name == "ridge"
+        else tr.predict_ml(fit, test, selected).select(TARGET, F.lit(name).alias("candidate"), F.col("prediction").alias("p"))
+        for name, fit in fits.items()
+    ]
+    cand = regression_metrics(reduce(DataFrame.unionByName, scored), TARGET, "p", ["candidate"])
     base_rows = baseline_metrics(rows).withColumnRenamed("baseline", "candidate")
     metrics = [r.asDict() for r in cand.unionByName(base_rows).collect()]
     by_name = {m["candidate"]: m for m in metrics}
-    best = min(CANDIDATES, key=lambda c: (by_name[c]["rmse"], CANDIDATES.index(c)))
+    best = min(candidates, key=lambda c: (by_name[c]["rmse"], candidates.index(c)))
     trained_at = trained_at or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     run_id, version = reg.next_run(spark, f"{out_dir}/model_registry")
-    chosen = {"ridge": None, "random_forest": forest, "gradient_boosting": boosted}[best]
+    chosen = fits[best]
     summary = {k: float(by_name[best][k]) for k in ("rmse", "mae", "r2")}
-    if chosen is None:
-        model = fit.linear_model(version=version)
+    if best == "ridge":
+        model = chosen.linear_model(version=version)
         row = reg.registry_row(spark, model, "sklearn", summary, trained_at, run_id=run_id)
         importance = native_importance_of(train_rows, model)
     else:
         chosen.write().save(f"{out_dir}/models/{version}")
         model = reg.LinearModel(0.0, {}, features=selected, version=version)
-        row = reg.registry_row(spark, model, "spark_ml", summary, trained_at, run_id=run_id).withColumn(
+        row = reg.registry_row(spark, model, TREE_MODEL_TYPE, summary, trained_at, run_id=run_id).withColumn(
             "model_name", F.lit(best)).withColumn("intercept", F.lit(None).cast("double")).withColumn(
             "coefficients", F.lit(None).cast("array<struct<feature:string,weight:double>>"))
         imp = [(f, float(v)) for f, v in zip(selected, chosen.featureImportances.toArray())]
@@ -214,19 +236,60 @@ def train(spark: SparkSession, base: str, out_dir: str | None = None, trained_at
     return out
 
 
-def score_with_saved(spark: SparkSession, out_dir: str, rows: DataFrame, version: int | None = None) -> DataFrame:
-    """Score feature rows with a model that :func:`train` saved, by default the newest, whatever its kind."""
+def saved_run(spark: SparkSession, out_dir: str, version: int | None = None) -> Row:
+    """The registry row of a model that :func:`train` saved, by default the newest."""
     saved = spark.read.parquet(f"{out_dir}/model_registry")
     if version is not None:
         saved = saved.where(F.col("version") == version)
     row = saved.orderBy(F.desc("version")).first()
     if row is None:
         raise ValueError("no such saved model")
-    if row["model_type"] != "spark_ml":
-        model = reg.serving_linear_model(saved)
-        return rows.withColumn("prediction", model.prediction(rows.columns))
-    kind = {"random_forest": RandomForestRegressionModel, "gradient_boosting": GBTRegressionModel}[row["model_name"]]
-    return tr.predict_ml(kind.load(f"{out_dir}/models/{row['version']}"), rows, list(row["feature_columns"]))
+    return row
+
+
+def load_saved(spark: SparkSession, out_dir: str, run: Row) -> reg.LinearModel | TreeEnsemble:
+    """Load a saved model of any kind for scoring inside tasks."""
+    if run["model_type"] != TREE_MODEL_TYPE:
+        return reg.serving_linear_model(spark.read.parquet(f"{out_dir}/model_registry").where(F.col("version") == run["version"]))
+    path = f"{out_dir}/models/{run['version']}"
+    model = TREE_MODELS[run["model_name"]].load(path)
+    # A forest's prediction is the mean of its trees, a boosted one their weighted sum.
+    share = 1.0 / len(model.treeWeights) if run["model_name"] == "random_forest" else 1.0
+    return read_trees(spark, path, [w * share for w in model.treeWeights], list(run["feature_columns"]))
+
+
+def score_with_saved(spark: SparkSession, out_dir: str, rows: DataFrame, version: int | None = None) -> DataFrame:
+    """Score feature rows with a model that :func:`train` saved, by default the newest, whatever its kind."""
+    run = saved_run(spark, out_dir, version)
+    if run["model_type"] != TREE_MODEL_TYPE:
+        return rows.withColumn("prediction", load_saved(spark, out_dir, run).prediction(rows.columns))
+    model = TREE_MODELS[run["model_name"]].load(f"{out_dir}/models/{run['version']}")
+    return tr.predict_ml(model, rows, list(run["feature_columns"]))
+
+
+def train_by_lead_time(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Holdout error at each lead time of a ridge trained only on what is known when a forecast is made.
+
+    The usual feature table describes an hour by its own change, so a model of
+    it knows the answer.  Here an example pairs an hour with a later one, and
+    the error is compared with repeating the last known score.  The model and its feature
+    list are saved in a registry.
+    """
+    t = tables(spark, base)
+    rows = cut_lineage(lead.origins_and_targets(hourly(t), t.stations))
+    pairs = lead.lead_time_examples(rows)
+    fit = tr.fit_ridge(pairs.where(F.col("use") == "train"), lead.LEAD_FEATURES, target="target")
+    path = f"{out_dir or run_dir(spark, 'train_by_lead_time')}/model_registry"
+    run_id, version = reg.next_run(spark, path)
+    test = pairs.where(F.col("use") == "test").withColumn("p", F.greatest(F.lit(0.0), F.least(F.lit(500.0), fit.prediction())))
+    found = cut_lineage(regression_metrics(test, "target", "p", [HORIZON]).select(HORIZON, "n", "rmse", "mae").join(
+        regression_metrics(test, "target", "aqi_lag_1h", [HORIZON]).select(HORIZON, F.col("rmse").alias("persistence_rmse")), HORIZON))
+    overall = found.agg(F.sqrt(F.sum(F.col("rmse") ** 2 * F.col("n")) / F.sum("n")).alias("rmse")).first()
+    saved_at = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    model = fit.linear_model(name="aqi_by_lead_time", version=version)
+    metrics = {} if overall["rmse"] is None else {"rmse": overall["rmse"]}
+    store.append(reg.registry_row(spark, model, "sklearn", metrics, saved_at, run_id=run_id), path)
+    return found
 
 
 # --- explanations ---------------------------------------------------------------------
@@ -305,7 +368,6 @@ def model_info(spark: SparkSession, base: str, as_of: str = "2026-07-01 00:00:00
     a linear model, of the newest one that is; ``importance_version`` tells which.
     Freshness is the share of stations whose newest reading is fresh at ``as_of``.
     """
-    from smogcast.jobs.common import hourly
     from smogcast.operators.quality import freshness
 
     t = tables(spark, base)

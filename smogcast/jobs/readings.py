@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smogcast.columns import KEY, SCORED_POLLUTANTS, TIME
 from smogcast.functions import scale
-from smogcast.functions.timeutil import display_time
+from smogcast.functions.timeutil import display_time, local_time
 from smogcast.jobs.common import AS_OF, hourly, newest_per_station, tables
 from smogcast.operators.lags import lag_features
 from smogcast.plans.features import with_calendar, with_zone
@@ -98,7 +98,7 @@ def station_daily_aqi(spark: SparkSession, base: str) -> DataFrame:
     """Per station and local day: hours, mean and worst index, and the worst hour's category."""
     t = tables(spark, base)
     df = with_zone(hourly(t), t.stations)
-    df = df.withColumn("local_date", F.to_date(F.from_utc_timestamp(F.col(TIME), F.col("tz"))))
+    df = df.withColumn("local_date", F.to_date(local_time(TIME, "tz")))
     out = df.groupBy(KEY, "local_date").agg(
         F.count(F.lit(1)).alias("hours"),
         F.avg("aqi_score").alias("mean_aqi"),

@@ -1,14 +1,19 @@
-"""Recursive multi-step forecasts with a linear model.
-
-A window cannot read its own output, so each station's steps are folded with
-Spark's ``aggregate`` higher-order function over a short array: the future
-rows (at most 72) and the seed scores (at most 24).  Lag features are rebuilt
-from the running list of scores at every step.  The fold runs in the JVM, one
-station per row, and stations run in parallel across tasks.
+"""Recursive multi-step forecasts with a linear model or with trees.
+
+A window cannot read its own output, so each station's steps are folded over a
+short array: the future rows (at most 72) and the seed scores (at most 24).
+Lag features are rebuilt from the running list of scores at every step.  With a
+linear model the fold is Spark's ``aggregate`` in the JVM, one station per row.
+With trees, the stations of a batch take each step together in NumPy.  Stations
+run in parallel across tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +25,11 @@ from smogcast.operators.profile import top_n
 from smogcast.operators.quality import recent_values
 from smogcast.plans.features import WEATHER_TOLERANCE_SECONDS, with_calendar
 from smogcast.plans.registry import LinearModel
+from smogcast.plans.trees import TreeEnsemble
 from smogcast.sources import payloads as pl
 
 MAX_HORIZON = 72
+SEED_ROWS = 24
 DEFAULT_SEED = 100.0
 FORECAST_FEED = "air_pollution/forecast"
 
@@ -63,7 +70,7 @@ def future_inputs(payloads: DataFrame, stations: DataFrame, horizon: int | None
 
 def seeds(hourly: DataFrame) -> DataFrame:
     """Per station the non-null scores among its last 48 rows, last 24 kept, oldest first."""
-    v = recent_values(hourly, 48, 24)
+    v = recent_values(hourly, 48, SEED_ROWS)
     agg = v.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(TIME, "aqi_score"))).alias("__s"))
     return agg.select(KEY, F.transform("__s", lambda s: s["aqi_score"]).alias("seed"))
 
@@ -112,3 +119,45 @@ def recursive_forecast(future: DataFrame, seed: DataFrame, model: LinearModel) -
     folded = df.select(KEY, F.aggregate("steps", init, step)["out"].alias("out"))
     return folded.select(KEY, F.explode("out").alias("o")).select(
         KEY, F.col("o.t").alias(TIME), F.col("o.k").alias(HORIZON), F.col("o.p").alias("predicted_aqi_score"))
+
+
+def _step_lags(scores: np.ndarray) -> dict[str, np.ndarray]:
+    """Lag features that the last ``SEED_ROWS`` scores give, oldest first; NaN stands where there is none yet."""
+    last, before = scores[:, -1], scores[:, -2]
+    return {
+        "aqi_lag_1h": last,
+        "aqi_rolling_3h": np.nanmean(scores[:, -3:], axis=1),
+        "aqi_rolling_24h": np.nanmean(scores, axis=1),
+        "aqi_change_rate": np.where(np.isnan(before), 0.0, last - before),
+    }
+
+
+def recursive_tree_forecast(future: DataFrame, seed: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The recursive forecast of :func:`recursive_forecast` with a forest or boosted trees."""
+    fixed = [f for f in model.features if f not in (*LAGS, HORIZON)]
+    inputs = [F.coalesce(finite_or_null(f), F.lit(0.0)).cast("double") if f in future.columns else F.lit(0.0) for f in fixed]
+    step = F.struct(F.col(HORIZON).cast("int").alias("k"), F.col(TIME).alias("t"), F.array(*inputs).cast("array<double>").alias("x"))
+    steps = future.select(KEY, step.alias("step")).groupBy(KEY).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    rows = steps.join(seed, KEY, "left").select(
+        KEY, "seed", F.transform("steps", lambda s: s["x"]).alias("x"), F.transform("steps", lambda s: F.unix_micros(s["t"])).alias("t"))
+
+    def forecast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hours = batch["x"].map(len).to_numpy()
+            scores = np.full((len(batch), SEED_ROWS + hours.max(initial=0)), np.nan)
+            for row, values in enumerate(batch["seed"]):
+                known = [DEFAULT_SEED] if values is None or not len(values) else values
+                scores[row, SEED_ROWS - len(known) : SEED_ROWS] = known
+            for k in range(hours.max(initial=0)):
+                open_ = np.flatnonzero(hours > k)
+                known = {**_step_lags(scores[open_, k : k + SEED_ROWS]), HORIZON: np.full(len(open_), k + 1.0)}
+                own = np.array([batch["x"].iloc[row][k] for row in open_], dtype=float).reshape(len(open_), len(fixed))
+                known.update(zip(fixed, own.T))
+                scores[open_, SEED_ROWS + k] = np.clip(model.predict(np.column_stack([known[f] for f in model.features])), 0.0, 500.0)
+            out = [scores[row, SEED_ROWS : SEED_ROWS + n] for row, n in enumerate(hours)]
+            yield pd.DataFrame({KEY: batch[KEY], "p": out, "t": batch["t"]})
+
+    found = rows.mapInPandas(forecast, f"{KEY} {future.schema[KEY].dataType.simpleString()}, p array<double>, t array<long>")
+    found = found.select(KEY, F.posexplode(F.arrays_zip("t", "p")).alias("at", "o"))
+    return found.select(KEY, F.timestamp_micros("o.t").alias(TIME), (F.col("at") + 1).cast("int").alias(HORIZON),
+                        F.col("o.p").alias("predicted_aqi_score"))
