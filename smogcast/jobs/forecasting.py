@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from smogcast.jobs.common import AS_OF, clamp_n, hourly, tables
 from smogcast.jobs.models import load_saved, saved_run, train
 from smogcast.operators import predictions as pred
 from smogcast.operators.profile import top_n
+from smogcast.plans import backtest
 from smogcast.plans import forecast as fc
+from smogcast.plans.registry import linear_model_of, linear_model_rows, servable_linear_rows, serving_linear_model
 from smogcast.plans.trees import TreeEnsemble
-from smogcast.plans.registry import linear_model_rows, serving_linear_model
 from smogcast.session import cut_lineage, run_dir
 from smogcast.sources import store
 
+BACKTEST_SCHEMA = "run_id long, name string, version int, forecast_horizon int, n long, rmse double, mae double, persistence_rmse double"
 FORECAST_COLUMNS = [KEY, TIME, HORIZON, "predicted_aqi_score", "predicted_aqi_level", "aqi_category", "alert_level"]
 
 
@@ -62,6 +65,34 @@ def retrain_and_forecast(spark: SparkSession, base: str, horizon: int | None = N
     return forecast_with_saved(spark, base, out_dir, horizon)
 
 
+def model_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Error by lead time of every servable linear model, replayed from each past forecast response.
+
+    Each replay sees only readings and weather that had arrived by then; its
+    steps are compared with the full hourly series and with repeating the last
+    score known.  A step that no reading covers has 0 pairs.
+    """
+    t = tables(spark, base)
+    future, seed = (cut_lineage(part) for part in backtest.replay_inputs(t.provider_payloads, t.stations, t.air_history))
+    last = F.coalesce(F.element_at("seed", -1), F.lit(fc.DEFAULT_SEED))
+    observed = hourly(t).select(F.col(KEY).alias("station"), F.col(TIME).alias("hour"), "aqi_score")
+    steps = future.select(KEY, "station", HORIZON, F.date_trunc("hour", TIME).alias("hour"))
+    truth = steps.join(observed, ["station", "hour"], "left").join(seed, KEY, "left").select(KEY, HORIZON, "aqi_score", last.alias("last"))
+    # One registry row for each model.
+    runs = servable_linear_rows(t.model_registry).orderBy("run_id").collect()
+    found = [
+        fc.recursive_forecast(future, seed, linear_model_of(run)).select(
+            F.lit(run["run_id"]).alias("run_id"), F.lit(run["name"]).alias("name"), F.lit(run["version"]).alias("version"), KEY, HORIZON, "predicted_aqi_score")
+        for run in runs
+    ]
+    if not found:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    error, still = F.col("aqi_score") - F.col("predicted_aqi_score"), F.col("aqi_score") - F.col("last")
+    return reduce(DataFrame.unionAll, found).join(cut_lineage(truth), [KEY, HORIZON]).groupBy("run_id", "name", "version", HORIZON).agg(
+        F.count("aqi_score").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(still * still)).alias("persistence_rmse"))
+
+
 def predict(spark: SparkSession, base: str, horizon: int | None = None, store_results: bool = True,
             as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Annotated recursive forecast per station, optionally stored.

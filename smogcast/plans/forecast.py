@@ -29,7 +29,7 @@ from smogcast.plans.trees import TreeEnsemble
 from smogcast.sources import payloads as pl
 
 MAX_HORIZON = 72
-SEED_ROWS = 24
+SEED_HISTORY_ROWS, SEED_ROWS = 48, 24
 DEFAULT_SEED = 100.0
 FORECAST_FEED = "air_pollution/forecast"
 
@@ -70,7 +70,7 @@ def future_inputs(payloads: DataFrame, stations: DataFrame, horizon: int | None
 
 def seeds(hourly: DataFrame) -> DataFrame:
     """Per station the non-null scores among its last 48 rows, last 24 kept, oldest first."""
-    v = recent_values(hourly, 48, SEED_ROWS)
+    v = recent_values(hourly, SEED_HISTORY_ROWS, SEED_ROWS)
     agg = v.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(TIME, "aqi_score"))).alias("__s"))
     return agg.select(KEY, F.transform("__s", lambda s: s["aqi_score"]).alias("seed"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.columns import MODEL_FEATURES
@@ -89,23 +89,32 @@ class LinearModel:
         return expr
 
 
-def linear_model_rows(registry: DataFrame, name: str = DEFAULT_MODEL_NAME) -> DataFrame:
-    """Loadable ridge rows of ``name`` with an intercept and coefficients, newest version first."""
-    rows = load_check(registry).where(
-        (F.col("name") == name) & (F.col("model_name") == "ridge") & F.col("loadable")
+def servable_linear_rows(registry: DataFrame) -> DataFrame:
+    """Loadable ridge rows with an intercept and coefficients."""
+    return load_check(registry).where(
+        (F.col("model_name") == "ridge") & F.col("loadable")
         & F.col("intercept").isNotNull() & F.col("coefficients").isNotNull() & (F.size("coefficients") > 0))
-    return rows.orderBy(F.col("version").desc())
+
+
+def linear_model_rows(registry: DataFrame, name: str = DEFAULT_MODEL_NAME) -> DataFrame:
+    """The servable linear rows of ``name``, newest version first."""
+    return servable_linear_rows(registry).where(F.col("name") == name).orderBy(F.col("version").desc())
+
+
+def linear_model_of(row: Row) -> LinearModel:
+    """The model that a registry row describes."""
+    weights: dict[str, float] = {}
+    for c in row["coefficients"]:
+        weights[c["feature"]] = weights.get(c["feature"], 0.0) + float(c["weight"] or 0.0)
+    return LinearModel(float(row["intercept"]), weights, row["name"], row["version"], list(row["feature_columns"]))
 
 
 def serving_linear_model(registry: DataFrame, name: str = DEFAULT_MODEL_NAME) -> LinearModel:
     """The highest-version loadable ridge model of ``name`` (one registry row reaches the driver)."""
-    row = linear_model_rows(registry, name).select("version", "intercept", "coefficients", "feature_columns").first()
+    row = linear_model_rows(registry, name).select("name", "version", "intercept", "coefficients", "feature_columns").first()
     if row is None:
         raise ValueError(f"no loadable linear model named {name!r}")
-    weights: dict[str, float] = {}
-    for c in row["coefficients"]:
-        weights[c["feature"]] = weights.get(c["feature"], 0.0) + float(c["weight"] or 0.0)
-    return LinearModel(float(row["intercept"]), weights, name, row["version"], list(row["feature_columns"]))
+    return linear_model_of(row)
 
 
 def model_positions(model: LinearModel) -> list[tuple[int, str]]:
