@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import logging
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +15,19 @@ from smogcast.functions.scale import finite_or_null
 from smogcast.jobs.common import features, hourly, tables
 from smogcast.operators.predictions import regression_metrics
 from smogcast.operators.profile import top_n
+from smogcast.plans.explain import CONTRIBUTION_SCHEMA, explain, mean_contributions
 from smogcast.plans import leadtime as lead
 from smogcast.plans import registry as reg
 from smogcast.plans import training as tr
-from smogcast.plans.trees import TreeEnsemble, read_trees
+from smogcast.plans.trees import TreeEnsemble, fit_gradient_boosting, fit_random_forest, read_trees
 from smogcast.session import cut_lineage, run_dir
 from smogcast.sources import store
 
+log = logging.getLogger(__name__)
+
 CANDIDATES = ["ridge", "random_forest", "gradient_boosting"]
-# How the registry marks models that Spark saved itself, and the classes that load them.
-TREE_MODEL_TYPE = "spark_ml"
-TREE_MODELS = {"random_forest": RandomForestRegressionModel, "gradient_boosting": GBTRegressionModel}
+# How the registry marks models that are stored as a table of tree nodes.
+TREE_MODEL_TYPE = "tree_table"
 BASELINES = ["persistence", "rolling_24h_mean", "training_mean"]
 
 
@@ -154,35 +155,30 @@ def baselines(spark: SparkSession, base: str) -> DataFrame:
 
 def _tree_predictions(spark, base, fitter, **params) -> DataFrame:
     rows, selected = training_rows(tables(spark, base))
-    model = fitter(tr.training_vectors(rows.where(F.col("part") == "train"), selected), **params)
+    model = fitter(rows.where(F.col("part") == "train"), selected, **params)
     test = rows.where(F.col("part") == "test")
-    return tr.predict_ml(model, test, selected).select(KEY, TIME, "prediction")
+    return test.select(KEY, TIME, model.prediction(test.columns).alias("prediction"))
 
 
 def random_forest(spark: SparkSession, base: str, num_trees: int = 250) -> DataFrame:
     """Random-forest predictions for the holdout rows."""
-    return _tree_predictions(spark, base, tr.fit_random_forest, num_trees=num_trees)
+    return _tree_predictions(spark, base, fit_random_forest, num_trees=num_trees)
 
 
 def gradient_boosting(spark: SparkSession, base: str, rounds: int = 250) -> DataFrame:
     """Gradient-boosted-tree predictions for the holdout rows."""
-    return _tree_predictions(spark, base, tr.fit_gradient_boosting, rounds=rounds)
-
+    return _tree_predictions(spark, base, fit_gradient_boosting, rounds=rounds)
 
-def fit_candidates(train_rows: DataFrame, selected: list[str], candidates: list[str], num_trees: int, rounds: int) -> dict:
-    """Fit the named candidates side by side.
 
-    Each pass of tree training is a short job that leaves cores idle at its end, so Spark interleaves the fits' jobs.
-    """
-    vectors = tr.training_vectors(train_rows, selected) if set(candidates) - {"ridge"} else None
+def fit_candidates(train_rows: DataFrame, selected: list[str], candidates: list[str] = CANDIDATES, num_trees: int = 250,
+                   rounds: int = 250) -> dict[str, tr.RidgeFit | TreeEnsemble]:
+    """The named candidates, each fitted to the training rows."""
     fits = {
         "ridge": lambda: tr.fit_ridge(train_rows, selected),
-        "random_forest": lambda: tr.fit_random_forest(vectors, num_trees=num_trees),
-        "gradient_boosting": lambda: tr.fit_gradient_boosting(vectors, rounds=rounds),
+        "random_forest": lambda: fit_random_forest(train_rows, selected, num_trees=num_trees),
+        "gradient_boosting": lambda: fit_gradient_boosting(train_rows, selected, rounds=rounds),
     }
-    with ThreadPoolExecutor(len(candidates)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(train_rows.sparkSession)(fits[name])) for name in candidates}
-        return {name: fit.result() for name, fit in running.items()}
+    return {name: fits[name]() for name in candidates}
 
 
 def train(spark: SparkSession, base: str, out_dir: str | None = None, trained_at: str | None = None,
@@ -203,8 +199,7 @@ def train(spark: SparkSession, base: str, out_dir: str | None = None, trained_at
     test = rows.where(F.col("part") == "test")
     fits = fit_candidates(train_rows, selected, candidates, num_trees, rounds)
     scored = [
-        test.select(TARGET, F.lit(name).alias("candidate"), fit.prediction().alias("p")) if name == "ridge"
-        else tr.predict_ml(fit, test, selected).select(TARGET, F.lit(name).alias("candidate"), F.col("prediction").alias("p"))
+        test.select(TARGET, F.lit(name).alias("candidate"), (fit.prediction(test.columns) if isinstance(fit, TreeEnsemble) else fit.prediction()).alias("p"))
         for name, fit in fits.items()
     ]
     cand = regression_metrics(reduce(DataFrame.unionByName, scored), TARGET, "p", ["candidate"])
@@ -221,13 +216,12 @@ def train(spark: SparkSession, base: str, out_dir: str | None = None, trained_at
         row = reg.registry_row(spark, model, "sklearn", summary, trained_at, run_id=run_id)
         importance = native_importance_of(train_rows, model)
     else:
-        chosen.write().save(f"{out_dir}/models/{version}")
+        chosen.save(spark, f"{out_dir}/models/{version}")
         model = reg.LinearModel(0.0, {}, features=selected, version=version)
         row = reg.registry_row(spark, model, TREE_MODEL_TYPE, summary, trained_at, run_id=run_id).withColumn(
             "model_name", F.lit(best)).withColumn("intercept", F.lit(None).cast("double")).withColumn(
             "coefficients", F.lit(None).cast("array<struct<feature:string,weight:double>>"))
-        imp = [(f, float(v)) for f, v in zip(selected, chosen.featureImportances.toArray())]
-        importance = spark.createDataFrame(imp, "feature STRING, importance DOUBLE")
+        importance = spark.createDataFrame(list(chosen.importances().items()), "feature STRING, importance DOUBLE")
     store.append(row, f"{out_dir}/model_registry")
     importance.write.parquet(f"{out_dir}/importance/version={version}")
     out = spark.createDataFrame(
@@ -251,20 +245,13 @@ def load_saved(spark: SparkSession, out_dir: str, run: Row) -> reg.LinearModel |
     """Load a saved model of any kind for scoring inside tasks."""
     if run["model_type"] != TREE_MODEL_TYPE:
         return reg.serving_linear_model(spark.read.parquet(f"{out_dir}/model_registry").where(F.col("version") == run["version"]))
-    path = f"{out_dir}/models/{run['version']}"
-    model = TREE_MODELS[run["model_name"]].load(path)
-    # A forest's prediction is the mean of its trees, a boosted one their weighted sum.
-    share = 1.0 / len(model.treeWeights) if run["model_name"] == "random_forest" else 1.0
-    return read_trees(spark, path, [w * share for w in model.treeWeights], list(run["feature_columns"]))
+    return read_trees(spark, f"{out_dir}/models/{run['version']}", list(run["feature_columns"]))
 
 
 def score_with_saved(spark: SparkSession, out_dir: str, rows: DataFrame, version: int | None = None) -> DataFrame:
     """Score feature rows with a model that :func:`train` saved, by default the newest, whatever its kind."""
-    run = saved_run(spark, out_dir, version)
-    if run["model_type"] != TREE_MODEL_TYPE:
-        return rows.withColumn("prediction", load_saved(spark, out_dir, run).prediction(rows.columns))
-    model = TREE_MODELS[run["model_name"]].load(f"{out_dir}/models/{run['version']}")
-    return tr.predict_ml(model, rows, list(run["feature_columns"]))
+    model = load_saved(spark, out_dir, saved_run(spark, out_dir, version))
+    return rows.withColumn("prediction", model.prediction(rows.columns))
 
 
 def train_by_lead_time(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -318,6 +305,39 @@ def native_importance(spark: SparkSession, base: str) -> DataFrame:
     return native_importance_of(feats.where(F.col("part") == "train"), model)
 
 
+def newest_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The newest ``n`` rows over all stations, numbered from the newest in ``__pos``."""
+    order = [F.col(TIME).desc(), F.col(KEY).desc()]
+    # At most ``n`` rows are left, so numbering them in one partition is cheap.
+    return cut_lineage(rows.orderBy(*order).limit(n)).withColumn("__pos", F.row_number().over(Window.orderBy(*order)))
+
+
+def explain_candidates(spark: SparkSession, base: str, explained: int = 100, background: int = 50, out_dir: str | None = None, **training) -> DataFrame:
+    """What each feature contributed to the newest holdout predictions of every candidate, trees included.
+
+    Writes each candidate's 20 most important features with the ``source`` of the figures: mean
+    absolute contributions or, where a candidate can't be explained, its built-in importances.
+    ``training`` goes to :func:`fit_candidates`.
+    """
+    rows, selected = training_rows(tables(spark, base))
+    train_rows = rows.where(F.col("part") == "train")
+    picked = newest_rows(rows.where(F.col("part") == "test"), max(explained, background))
+    sample = picked.where(F.col("__pos") <= background).select(*selected).toPandas().to_numpy(dtype=float)
+    out_dir = out_dir or run_dir(spark, "explain_candidates")
+    found = []
+    for name, fit in fit_candidates(train_rows, selected, **training).items():
+        try:
+            own = cut_lineage(explain(fit, picked.where(F.col("__pos") <= explained), sample))
+            importances, source = mean_contributions(own), "contributions"
+            found.append(own.select(F.lit(name).alias("candidate"), "*"))
+        except PySparkException as error:
+            log.warning("%s can't be explained, writing its built-in importances: %s", name, error)
+            own = fit.importances() if isinstance(fit, TreeEnsemble) else dict(zip(fit.features, map(abs, fit.coefficients)))
+            importances, source = spark.createDataFrame(list(own.items()), "feature string, importance double"), "built-in"
+        _top_importances(importances, 20).withColumn("source", F.lit(source)).write.parquet(f"{out_dir}/importance/candidate={name}")
+    return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], f"candidate string, {CONTRIBUTION_SCHEMA}")
+
+
 def shap_of(test_rows: DataFrame, model: reg.LinearModel, sample: int = 120, explained: int = 100,
             background: int = 50, n: int = 20) -> DataFrame:
     """Mean absolute exact linear SHAP value per feature over the newest holdout rows.
@@ -326,10 +346,7 @@ def shap_of(test_rows: DataFrame, model: reg.LinearModel, sample: int = 120, exp
     distributed top-k; the last ``explained`` are explained against the mean
     of the last ``background``.
     """
-    picked = cut_lineage(test_rows.orderBy(F.col(TIME).desc(), F.col(KEY).desc()).limit(sample))
-    # The sample is bounded by ``sample`` rows, so numbering it in one partition is cheap.
-    picked = picked.withColumn("__pos", F.row_number().over(
-        Window.orderBy(F.col(TIME).desc(), F.col(KEY).desc())))
+    picked = newest_rows(test_rows, sample)
     vals = aligned_values(picked, model, "__pos")
     bg = vals.where(F.col("__pos") <= background).groupBy("feature").agg(F.avg("value").alias("bg"))
     weights = test_rows.sparkSession.createDataFrame(

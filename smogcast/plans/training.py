@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from smogcast.columns import KEY, MODEL_FEATURES, TARGET, TIME, WEATHER
 from smogcast.functions.scale import finite_or_null
 from smogcast.plans.registry import LinearModel
-from smogcast.session import cut_lineage
 
 MAX_WEATHER_MISSING = 0.5
 TEST_FRACTION = 0.2
@@ -130,40 +129,3 @@ def fit_ridge(train: DataFrame, features: list[str], alpha: float = 1.0, target:
     coef = np.linalg.solve(gram + alpha * np.eye(p), rhs) if p else np.zeros(0)
     return RidgeFit(list(features), [float(row[f"m{i}"]) for i in range(p)], [float(s) for s in scales],
                     [float(c) for c in coef], float(row["ybar"]))
-
-
-def assemble(rows: DataFrame, features: list[str]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-
-
-def training_vectors(train: DataFrame, features: list[str]) -> DataFrame:
-    """Assembled training rows, stored once and spread over all cores.
-
-    Tree training passes over its rows hundreds of times, and each pass is as
-    slow as its largest partition.  Adaptive execution leaves a small table in one.
-    """
-    rows = assemble(train, features).select("features", TARGET)
-    return cut_lineage(rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, 1)))
-
-
-def fit_random_forest(vectors: DataFrame, num_trees: int = 250, max_depth: int = 14, min_rows: int = 2, seed: int = 42):
-    """A random forest on :func:`training_vectors`.  A larger memory budget lets one pass split more nodes."""
-    from pyspark.ml.regression import RandomForestRegressor
-
-    return RandomForestRegressor(featuresCol="features", labelCol=TARGET, numTrees=num_trees, maxDepth=max_depth,
-                                 minInstancesPerNode=min_rows, featureSubsetStrategy="all", seed=seed,
-                                 maxMemoryInMB=1024).fit(vectors)
-
-
-def fit_gradient_boosting(vectors: DataFrame, rounds: int = 250, step: float = 0.06, max_depth: int = 5, seed: int = 42):
-    """Gradient-boosted trees on :func:`training_vectors`."""
-    from pyspark.ml.regression import GBTRegressor
-
-    return GBTRegressor(featuresCol="features", labelCol=TARGET, maxIter=rounds, stepSize=step, maxDepth=max_depth,
-                        maxBins=255, seed=seed).fit(vectors)
-
-
-def predict_ml(model, rows: DataFrame, features: list[str]) -> DataFrame:
-    return model.transform(assemble(rows, features)).drop("features")
