@@ -1,14 +1,13 @@
 """Nearest-in-time as-of join within a tolerance.
 
-Both sides are unioned into one time-ordered stream per series.  The last
-right row at or before each left row comes from a running frame in ascending
-order and the first one at or after it from a running frame in descending
-order; both frames are O(n).  The right row travels as one struct, so its
-fields are never mixed with another row's.  Both windows and any later window
-on the same key share one shuffle.
-
-Rows per series are bounded here: the left side is an hourly series (at most
-one row per hour) and the right side holds one row per instant.
+Both sides are unioned into one time-ordered stream per series and span of
+time.  The last right row at or before each left row comes from a running frame
+in ascending order and the first one at or after it from a running frame in
+descending order; both frames are O(n).  The right row travels as one struct,
+so its fields are never mixed with another row's.
+
+A long series is spread over many tasks, one span each.  A right row within the
+tolerance of a span's edge is also put into the next span, so no match is lost.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SPAN_SECONDS = 30 * 24 * 3600
+
+
 def asof_nearest(
     left: DataFrame,
     right: DataFrame,
@@ -25,23 +27,27 @@ def asof_nearest(
     right_cols: list[str],
     tolerance_seconds: int,
     right_time_name: str = "matched_time",
+    span_seconds: int = SPAN_SECONDS,
 ) -> DataFrame:
     """Attach to every left row the right row of the same key nearest in time.
 
     A right row matches when ``|t_right - t_left| <= tolerance``; equal
     distances pick the earlier right row.  Unmatched left rows get NULLs.
     Every left row appears exactly once.  ``right`` must hold one row per
-    ``(key, time)``.
+    ``(key, time)``.  Rows of one key meet in a task only within ``span_seconds``.
     """
+    span_seconds = max(span_seconds, 2 * tolerance_seconds)
+    seconds = F.unix_seconds(F.col(time))
+    spans = F.array_distinct(F.array(*[F.floor((seconds + shift) / span_seconds) for shift in (-tolerance_seconds - 1, tolerance_seconds + 1)]))
     tol = F.lit(int(tolerance_seconds) * 1_000_000)
     payload = F.struct(F.col(time).alias(right_time_name), *[F.col(c) for c in right_cols])
-    r = right.select(key, time, F.lit(0).alias("__side"), payload.alias("__r"))
+    r = right.select(key, time, F.explode(spans).alias("__span"), F.lit(0).alias("__side"), payload.alias("__r"))
     lcols = [c for c in left.columns if c not in (key, time)]
-    l = left.select(key, time, *lcols, F.lit(1).alias("__side"), F.lit(None).cast(r.schema["__r"].dataType).alias("__r"))
+    l = left.select(key, time, *lcols, F.floor(seconds / span_seconds).alias("__span"), F.lit(1).alias("__side"), F.lit(None).cast(r.schema["__r"].dataType).alias("__r"))
     u = l.unionByName(r, allowMissingColumns=True)
-    up = Window.partitionBy(key).orderBy(F.col(time).asc(), F.col("__side").asc()).rowsBetween(
+    up = Window.partitionBy(key, "__span").orderBy(F.col(time).asc(), F.col("__side").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    down = Window.partitionBy(key).orderBy(F.col(time).desc(), F.col("__side").asc()).rowsBetween(
+    down = Window.partitionBy(key, "__span").orderBy(F.col(time).desc(), F.col("__side").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     u = u.withColumn("__prev", F.last("__r", ignorenulls=True).over(up))
     u = u.withColumn("__next", F.last("__r", ignorenulls=True).over(down))

@@ -53,12 +53,29 @@ def labelled(features: DataFrame) -> DataFrame:
     return features.where(F.col(TARGET).isNotNull())
 
 
-def column_medians(rows: DataFrame, columns: list[str]) -> dict[str, float]:
-    """Exact median of each column over finite values; 0 for a column without any."""
-    long = rows.select(*[finite_or_null(c).alias(c) for c in columns]).unpivot(
-        [], columns, "feature", "value").where(F.col("value").isNotNull())
-    found = {r["feature"]: r["m"] for r in long.groupBy("feature").agg(F.median("value").alias("m")).collect()}
-    return {c: float(found[c]) if found.get(c) is not None else 0.0 for c in columns}
+def column_medians(rows: DataFrame, columns: list[str], error: float = 0.001) -> dict[str, float]:
+    """Exact median of each column over finite values; 0 for a column without any.
+
+    Approximate quantiles give a bracket around each median.  One pass then counts the values
+    below it and, by value, those inside, so no task ever holds a column's values.
+    """
+    finite = rows.select(*[finite_or_null(c).alias(c) for c in columns])
+    low, high = 0.5 - 2 * error, 0.5 + 2 * error
+    brackets = {c: q for c, q in zip(columns, finite.approxQuantile(columns, [low, high], error)) if q}
+    if not brackets:
+        return dict.fromkeys(columns, 0.0)
+    # Of a value outside its bracket only the side matters; it stands for all values there.
+    sides = [F.when(F.col(c) < least, F.lit(float("-inf"))).when(F.col(c) > most, F.lit(float("inf"))).otherwise(F.col(c)).alias(c)
+             for c, (least, most) in brackets.items()]
+    counts = finite.select(*sides).unpivot([], list(brackets), "feature", "value").where(F.col("value").isNotNull()).groupBy("feature", "value").count()
+    order = Window.partitionBy("feature").orderBy("value")
+    counts = counts.withColumns({"upto": F.sum("count").over(order), "n": F.sum("count").over(Window.partitionBy("feature"))})
+    # The middle value, or the two middle ones of an even count.
+    below, half = F.col("upto") - F.col("count"), F.floor((F.col("n") + 1) / 2)
+    first = F.max(F.when((below < half) & (half <= F.col("upto")), F.col("value")))
+    second = F.max(F.when((below < F.floor(F.col("n") / 2) + 1) & (F.floor(F.col("n") / 2) + 1 <= F.col("upto")), F.col("value")))
+    found = {r["feature"]: (r["a"] + r["b"]) / 2 for r in counts.groupBy("feature").agg(first.alias("a"), second.alias("b")).collect()}
+    return {c: float(found.get(c, 0.0)) for c in columns}
 
 
 def impute(rows: DataFrame, medians: dict[str, float]) -> DataFrame:
