@@ -133,6 +133,12 @@ def _band_index(pollutant: str, band_col: str) -> Column:
     return F.expr(_band_index_sql(pollutant, _q(band_col)))
 
 
+def band_index_to_top(pollutant: str, band_col: str) -> Column:
+    """Like :func:`sub_index` of a value already in band units, with the last band's upper index above it."""
+    _, most, _, top = BREAKPOINTS[pollutant][-1]
+    return F.when(F.col(band_col) > most, F.lit(float(top))).otherwise(_band_index(pollutant, band_col))
+
+
 def sub_index_columns(prefix: str = "sub_") -> dict[str, Column]:
     return {f"{prefix}{p}": sub_index(p, p) for p in SCORED_POLLUTANTS}
 

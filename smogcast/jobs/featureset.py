@@ -6,11 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcast.columns import KEY, TIME, WEATHER
+from smogcast.columns import KEY, MODEL_FEATURES, TARGET, TIME, WEATHER
 from smogcast.jobs.common import features, hourly, tables
-from smogcast.operators import profile, quality
+from smogcast.operators import drift, profile, quality
 from smogcast.operators.hourly import weather_instants
 from smogcast.plans.features import nearest_weather
+from smogcast.plans.training import labelled, temporal_split
 
 
 def asof_weather(spark: SparkSession, base: str) -> DataFrame:
@@ -93,3 +94,8 @@ def eda_report(spark: SparkSession, base: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
+
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each station's holdout inputs have moved from its training inputs."""
+    rows = temporal_split(labelled(features(tables(spark, base))))
+    return drift.feature_drift(rows, [TARGET, *MODEL_FEATURES])

@@ -172,14 +172,14 @@ STREAM_FEATURE_COLUMNS = [KEY, TIME, "pm2_5", "pm10", "temp", "hour", "aqi_lag_1
                           "aqi_rolling_24h", "aqi_change_rate", "aqi_score", "aqi_category", "primary_pollutant"]
 
 
-def _run_stream(spark: SparkSession, base: str, root: str, log_only: bool) -> None:
+def _run_stream(spark: SparkSession, base: str, root: str) -> None:
     """Run the ingest stream over the landed responses until caught up."""
     from smogcast.sources.tables import table_path
     from smogcast.streaming import ingest as streaming
 
     # A glob lets the file source watch a single landed file as well as a folder of them.
     source = table_path(base, "provider_payloads").rstrip("/") + "*"
-    query = streaming.start(spark, source, tables(spark, base).stations, root, log_only=log_only)
+    query = streaming.start(spark, source, tables(spark, base).stations, root)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -188,7 +188,7 @@ def _run_stream(spark: SparkSession, base: str, root: str, log_only: bool) -> No
 def stream_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run the ingest stream over the landed responses until caught up; return the stored feature table."""
     root = out_dir or run_dir(spark, "stream_ingest")
-    _run_stream(spark, base, root, log_only=False)
+    _run_stream(spark, base, root)
     return spark.read.parquet(f"{root}/features").select(*STREAM_FEATURE_COLUMNS)
 
 
@@ -197,5 +197,5 @@ def stream_ingest_report(spark: SparkSession, base: str, out_dir: str | None = N
     from smogcast.streaming import ingest as streaming
 
     root = out_dir or run_dir(spark, "stream_ingest_report")
-    _run_stream(spark, base, root, log_only=True)
+    _run_stream(spark, base, root)
     return streaming.report(spark.read.parquet(streaming.IngestStore(root).log))

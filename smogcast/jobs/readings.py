@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from smogcast.columns import KEY, SCORED_POLLUTANTS, TIME
 from smogcast.functions import scale
-from smogcast.functions.timeutil import display_time, local_time
+from smogcast.functions.timeutil import display_time
 from smogcast.jobs.common import AS_OF, hourly, newest_per_station, tables
+from smogcast.operators.daily import daily_figures, official_daily_index, revised_days
+from smogcast.operators.hourly import hourly_series
 from smogcast.operators.lags import lag_features
 from smogcast.plans.features import with_calendar, with_zone
 from smogcast.operators import profile, quality
@@ -97,14 +99,21 @@ def hourly_dedupe(spark: SparkSession, base: str) -> DataFrame:
 def station_daily_aqi(spark: SparkSession, base: str) -> DataFrame:
     """Per station and local day: hours, mean and worst index, and the worst hour's category."""
     t = tables(spark, base)
-    df = with_zone(hourly(t), t.stations)
-    df = df.withColumn("local_date", F.to_date(local_time(TIME, "tz")))
-    out = df.groupBy(KEY, "local_date").agg(
-        F.count(F.lit(1)).alias("hours"),
-        F.avg("aqi_score").alias("mean_aqi"),
-        F.max("aqi_score").alias("max_aqi"),
-    )
-    return out.withColumn("worst_category", scale.score_category("max_aqi"))
+    return daily_figures(with_zone(hourly(t), t.stations))
+
+
+def daily_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Days whose figures changed through readings that arrived more than 24 hours late."""
+    t = tables(spark, base)
+    prompt = t.air_history.where(F.col("ingested_at") <= F.col(TIME) + F.expr("INTERVAL 24 HOURS"))
+    first, final = (daily_figures(with_zone(hourly_series(air), t.stations)) for air in (prompt, t.air_history))
+    return revised_days(first, final)
+
+
+def regulatory_daily_aqi(spark: SparkSession, base: str) -> DataFrame:
+    """Daily index over the averaging periods of the bands, comparable with official figures."""
+    t = tables(spark, base)
+    return official_daily_index(with_zone(hourly(t), t.stations))
 
 
 def time_features(spark: SparkSession, base: str) -> DataFrame:

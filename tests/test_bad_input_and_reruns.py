@@ -110,8 +110,8 @@ def test_batch_log_counts_a_replay_once_and_a_key_on_each_landing_date(spark, tm
     weather = _landed(spark, ['{"dt":1700000000,"main":{"temp":5}}'], "weather")
     store = ingest.IngestStore(str(tmp_path))
     for number, batch in enumerate([first, weather, second]):
-        ingest.log_batch(batch, number, stations, store)
-    ingest.log_batch(first, 0, stations, store)
+        ingest.process_batch(spark, batch, stations, store, number)
+    ingest.process_batch(spark, first, stations, store, 0)
     rows = ingest.report(spark.read.parquet(store.log)).orderBy("landed_date").collect()
     assert [tuple(r) for r in rows] == [(date(2026, 1, 1), 4, 1, 2, 1), (date(2026, 1, 2), 1, 0, 1, 0)]
 
