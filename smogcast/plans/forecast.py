@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcast.columns import HORIZON, KEY, LAGS, POLLUTANTS, TIME, WEATHER
@@ -46,9 +46,9 @@ def horizon_rows(payloads: DataFrame, stations: DataFrame, horizon: int | None =
     """
     h = clamp_horizon(horizon)
     parsed = pl.parse_pollution(payloads.where(F.col("feed") == FORECAST_FEED), stations)
-    newest = parsed.groupBy(KEY).agg(F.max(F.struct("landed_at", "fetch_id")).alias("__r"))
-    newest = newest.select(KEY, F.col("__r.fetch_id").alias("fetch_id"))
-    rows = parsed.join(newest, on=[KEY, "fetch_id"], how="left_semi")
+    # Ranked this way each task passes on only the newest response that it has seen.
+    newest = Window.partitionBy(KEY).orderBy(F.col("landed_at").desc(), F.col("fetch_id").desc())
+    rows = parsed.withColumn("__rank", F.rank().over(newest)).where(F.col("__rank") == 1)
     rows = latest_per_key(rows, [KEY, TIME], [-F.col("item_index")], ["item_index", "ow_aqi", *POLLUTANTS])
     return top_n(rows, [KEY], [F.col(TIME).asc()], h, rank_col=HORIZON)
 

@@ -114,17 +114,27 @@ def list_items(v: Column) -> Column:
 
 
 def valid_feed(payloads: DataFrame, feeds: list[str]) -> DataFrame:
-    """Valid responses of the given feeds with their parsed body in ``__json``."""
-    return _checked(payloads.where(F.col("feed").isin(feeds))).where(F.col("valid"))
+    """Responses of the given feeds with their parsed body in ``__json``, NULL for invalid ones.
+
+    Invalid rows stay for now: a filter on validity would be moved below the
+    parser with a second copy of it.  :func:`exploded` drops them.
+    """
+    checked = _checked(payloads.where(F.col("feed").isin(feeds)))
+    return checked.withColumn(PARSED, F.when(F.col("valid"), F.col(PARSED)))
+
+
+def exploded(df: DataFrame, keep: list[str], items: Column) -> DataFrame:
+    """One row per element of ``items``, numbered from 0 in ``item_index``; rows without any are dropped.
+
+    They are dropped behind the generator, which keeps ``items`` from being computed twice.
+    """
+    out = df.select(*keep, F.posexplode_outer(items).alias("item_index", "item")).where(F.col("item_index").isNotNull())
+    return out.withColumn("item_index", F.col("item_index").cast("int"))
 
 
 def pollution_items(payloads: DataFrame) -> DataFrame:
     """One row per list item of valid pollution responses, with the raw item as a variant."""
-    valid = valid_feed(payloads, POLLUTION_FEEDS)
-    return valid.select(
-        "fetch_id", KEY, "feed", "landed_at", "requested_at",
-        F.posexplode(list_items(F.col(PARSED))).alias("item_index", "item"),
-    ).withColumn("item_index", F.col("item_index").cast("int"))
+    return exploded(valid_feed(payloads, POLLUTION_FEEDS), ["fetch_id", KEY, "feed", "landed_at", "requested_at"], list_items(F.col(PARSED)))
 
 
 def parse_pollution(payloads: DataFrame, stations: DataFrame) -> DataFrame:
@@ -183,8 +193,9 @@ def parse_current_weather(payloads: DataFrame) -> DataFrame:
 
     The time is ``dt`` or, when that is absent or unreadable, ``requested_at``.
     """
-    valid = valid_feed(payloads, [CURRENT_WEATHER_FEED]).where(~F.col("body").rlike(r"^\s*\{\s*\}\s*$"))
-    out = read_leaves(valid, ["fetch_id", KEY, "landed_at", "requested_at"], _weather_leaves(F.col(PARSED)))
+    keep = ["fetch_id", KEY, "landed_at", "requested_at"]
+    filled = F.when(F.col(PARSED).isNotNull() & ~F.col("body").rlike(r"^\s*\{\s*\}\s*$"), F.array(PARSED))
+    out = read_leaves(exploded(valid_feed(payloads, [CURRENT_WEATHER_FEED]), keep, filled), keep, _weather_leaves(F.col("item")))
     dt = F.col("__dt")
     return out.select(
         "fetch_id", KEY, "landed_at",
@@ -195,10 +206,7 @@ def parse_current_weather(payloads: DataFrame) -> DataFrame:
 
 def parse_forecast_weather(payloads: DataFrame) -> DataFrame:
     """One weather row per item of valid weather forecasts; items without a numeric dt are dropped."""
-    valid = valid_feed(payloads, [FORECAST_WEATHER_FEED])
-    items = valid.select("fetch_id", KEY, "landed_at",
-                         F.posexplode(list_items(F.col(PARSED))).alias("item_index", "item"))
-    items = items.withColumn("item_index", F.col("item_index").cast("int"))
+    items = exploded(valid_feed(payloads, [FORECAST_WEATHER_FEED]), ["fetch_id", KEY, "landed_at"], list_items(F.col(PARSED)))
     out = read_leaves(items, ["fetch_id", "item_index", KEY, "landed_at"], _weather_leaves(F.col("item")))
     dt = F.col("__dt")
     out = out.select("fetch_id", "item_index", KEY, "landed_at",
