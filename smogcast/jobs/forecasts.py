@@ -11,6 +11,7 @@ from smogcast.functions.timeutil import display_time, local_time, utc_text
 from smogcast.jobs.common import AS_OF, clamp_n, hourly, newest_per_station, tables
 from smogcast.operators import predictions as pred
 from smogcast.operators.episodes import unhealthy_episodes
+from smogcast.operators.intervals import forecast_ranges, range_coverage
 from smogcast.plans.features import with_zone
 from smogcast.session import run_dir
 from smogcast.sources import store
@@ -116,20 +117,41 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     return pred.regression_metrics(pairs, "aqi_score", "predicted_aqi_score", [KEY])
 
 
+def observed_forecasts(made: DataFrame, observed: DataFrame) -> DataFrame:
+    """Annotated predictions joined to the observed score of their hour, where both have one."""
+    pairs = made.withColumn(TIME, F.date_trunc("hour", TIME)).join(observed.select(KEY, TIME, "aqi_score"), on=[KEY, TIME])
+    return pairs.where(F.col("aqi_score").isNotNull() & F.col("predicted_aqi_score").isNotNull())
+
+
 def forecast_accuracy_by_horizon(spark: SparkSession, base: str) -> DataFrame:
     """Error of every logged forecast by lead time, also of those that a newer run replaced.
 
     A lead time without any observed hour has 0 pairs and no errors.
     """
     t = tables(spark, base)
-    made = pred.annotate(pred.distinct_predictions(t.forecast_log)).withColumn(TIME, F.date_trunc("hour", TIME))
-    pairs = made.join(hourly(t).select(KEY, TIME, "aqi_score"), on=[KEY, TIME]).where(
-        F.col("aqi_score").isNotNull() & F.col("predicted_aqi_score").isNotNull())
+    pairs = observed_forecasts(pred.annotate(pred.distinct_predictions(t.forecast_log)), hourly(t))
     found = pred.regression_metrics(pairs, "aqi_score", "predicted_aqi_score", [HORIZON])
     every = t.forecast_log.select(HORIZON).distinct()
     return every.join(found, HORIZON, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
+def forecast_intervals(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every logged forecast with the range that its observed score should fall in, from earlier errors.
+
+    The ranges are stored in ``<out>/intervals``.  ``<out>/coverage`` reports, by lead time, how
+    often the observed score lay within them.
+    """
+    t = tables(spark, base)
+    out_dir = out_dir or run_dir(spark, "forecast_intervals")
+    observed = hourly(t).select(KEY, TIME, "aqi_score")
+    made = _annotated(spark, base)
+    ranges = forecast_ranges(made, observed_forecasts(made, observed))
+    columns = ["prediction_id", KEY, TIME, HORIZON, "predicted_aqi_score", "n_errors", "lower", "upper"]
+    stored = store.overwrite_snapshot(ranges.select(*columns), f"{out_dir}/intervals")
+    range_coverage(stored, observed).write.mode("overwrite").parquet(f"{out_dir}/coverage")
+    return stored
+
+
 def pollution_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Every spell of unhealthy air with its length and peak, and how long before it a forecast first warned."""
     t = tables(spark, base)

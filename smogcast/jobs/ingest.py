@@ -10,7 +10,7 @@ from smogcast.jobs.common import AS_OF, features, hourly, newest_per_station, ta
 from smogcast.operators.hourly import HOURLY_COLUMNS, latest_per_key, weather_hourly
 from smogcast.operators.quality import weather_coverage
 from smogcast.plans.features import build_feature_table
-from smogcast.session import run_dir
+from smogcast.session import prepare, run_dir
 from smogcast.sources import payloads as pl
 from smogcast.sources import store
 
@@ -199,3 +199,15 @@ def stream_ingest_report(spark: SparkSession, base: str, out_dir: str | None = N
     root = out_dir or run_dir(spark, "stream_ingest_report")
     _run_stream(spark, base, root)
     return streaming.report(spark.read.parquet(streaming.IngestStore(root).log))
+
+
+def stream_alert_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Watch the stored readings as a stream until caught up; return each change of a station's alert level."""
+    from smogcast.sources.tables import table_path
+    from smogcast.streaming import alerts
+
+    prepare(spark)
+    root = out_dir or run_dir(spark, "stream_alert_changes")
+    query = alerts.start(spark, table_path(base, "air_history").rstrip("/") + "*", root)
+    query.awaitTermination()
+    return alerts.alert_changes(spark, root)

@@ -18,6 +18,9 @@ from smogcast.functions.timeutil import floor_hour
 # Weather sources ranked for tie-breaks: a cached value beats a current one beats a forecast.
 WEATHER_SOURCE_RANK = {"cache": 3, "current": 2, "forecast": 1}
 
+# Of copies equal in station and times, the one with the larger values in this order is preferred.
+COPY_ORDER = ["pm2_5", "pm10", "o3", "co", "no2", "so2", "no", "nh3", "ow_aqi"]
+
 HOURLY_COLUMNS = [KEY, TIME, "ow_aqi", *POLLUTANTS, "aqi_score", "aqi_category", "primary_pollutant"]
 
 
@@ -47,9 +50,7 @@ def hourly_series(air: DataFrame) -> DataFrame:
         F.col("ow_aqi").cast("int").alias("ow_aqi"),
         *[clean_double(p).alias(p) for p in POLLUTANTS],
     ).where(F.col("__hour").isNotNull())
-    order = [F.col("ingested_at"), F.col("__orig_time")] + [
-        F.col(p) for p in ["pm2_5", "pm10", "o3", "co", "no2", "so2", "no", "nh3"]
-    ] + [F.col("ow_aqi")]
+    order = [F.col(c) for c in ["ingested_at", "__orig_time", *COPY_ORDER]]
     kept = latest_per_key(cleaned, [KEY, "__hour"], order, ["ow_aqi", *POLLUTANTS])
     kept = kept.withColumnRenamed("__hour", TIME)
     return score_readings(kept).select(*HOURLY_COLUMNS)

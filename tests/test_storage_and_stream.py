@@ -104,3 +104,26 @@ def test_stream_with_restart_and_replay_equals_batch(spark, small_dir):
     assert same_rows(got, again) is None
     snapshot = spark.read.parquet(f"{root}/latest_status")
     assert snapshot.count() == snapshot.select(KEY).distinct().count()
+
+
+def test_late_rows_rewrite_only_what_they_can_change(spark):
+    hours = spark.range(200).select((F.col("id") % 2).alias(KEY), F.expr("timestamp'2026-01-01' + make_interval(0, 0, 0, 0, id DIV 2)").alias(TIME))
+    late = hours.where("station_id = 1 and event_time = '2026-01-02 06:00:00'")
+    weather = hours.where("station_id = 0 and event_time = '2026-01-03 06:00:00'")
+    found = streaming.mark_changes(hours, late, weather).toPandas()
+    stale = found[found.stale].groupby(KEY)[TIME].agg(["count", "min", "max"])
+    assert stale["count"].tolist() == [4, 25] and len(found) == 24 + 4 + 24 + 25
+    assert str(stale["min"][1]) == "2026-01-02 06:00:00" and str(stale["max"][1]) == "2026-01-03 06:00:00"
+
+
+def test_late_batches_give_the_features_of_a_whole_run(spark, small_dir):
+    stations = read(spark, small_dir, "stations")
+    few = [r[0] for r in stations.select(KEY).orderBy(KEY).limit(2).collect()]
+    payloads = read(spark, small_dir, "provider_payloads").where(F.col(KEY).isin(few) & (F.col("landed_at") >= "2026-04-01"))
+    part = F.pmod(F.xxhash64("fetch_id"), F.lit(5)) == 0
+    root = os.path.join(scratch(), "store")
+    for k, chunk in enumerate([payloads.where(~part), payloads.where(part)]):
+        streaming.process_batch(spark, chunk, stations, streaming.IngestStore(root), k)
+    cols = ingest.STREAM_FEATURE_COLUMNS
+    got = spark_rows(spark.read.parquet(f"{root}/features").select(*cols))
+    assert len(got) > 100 and same_rows(got, spark_rows(streaming.batch_features(payloads, stations).select(*cols))) is None
