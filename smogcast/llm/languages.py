@@ -1,4 +1,9 @@
-"""Identify the language of texts by how short each language's statistics can code them."""
+"""Identify the language of texts by how short each language's statistics can code them.
+
+The statistics are trees of byte contexts of up to four bytes.  A byte is coded in the longest
+context that was seen while learning.  Where that context never had this byte, an escape is
+coded and the context loses its oldest byte, until the byte is found.
+"""
 
 from __future__ import annotations
 
@@ -14,100 +19,115 @@ from smogcast.llm.frames import carry, restore
 from smogcast.llm.words import slices
 
 #: Bytes before each byte that its probability depends on, at most.
-ORDER = 2
+ORDER = 4
+#: Bytes of text that a language is learned from, about, in whole texts drawn by their hash.
+SAMPLE_BYTES = 8 << 20
 UNKNOWN = "und"
 
-
-def _symbols() -> np.ndarray:
-    """A symbol below 64 for every byte.
-
-    0 stands for all that is no letter, 1 to 26 for the letters of either case.  Bytes that continue a
-    character share a symbol at a distance of 32, as the two cases of accented Latin letters do.
-    """
-    table = np.zeros(256, dtype=np.int32)
-    table[65:91] = table[97:123] = np.arange(1, 27)
-    table[128:192] = 27 + np.arange(128, 192) % 32
-    table[192:] = 59 + np.arange(192, 256) % 5
-    return table
-
-
-_SYMBOL = _symbols()
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
 
 
 def _contexts(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte its symbol and those before it as one number, and where each text begins."""
+    """For every byte a number made of it (lowest) and those before it, and where each text begins."""
     texts = part.column("text").fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, dtype=np.uint8)[offsets[0] : offsets[-1]] if body is not None else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    symbols = _SYMBOL[data]
-    codes = symbols.copy()
+    codes = data.astype(np.int64)
     for back in range(1, ORDER + 1):
-        earlier = np.zeros_like(symbols)
-        earlier[back:] = symbols[:-back] if back < len(symbols) else 0
-        for k in range(back):  # a text begins as if after white space
+        earlier = np.full(len(data), ord(" "), dtype=np.int64)
+        earlier[back:] = data[:-back]
+        for k in range(back):  # a text begins as if after spaces
             at = offsets[:-1] + k
-            earlier[at[at < offsets[1:]]] = 0
-        codes += earlier << (6 * back)
+            earlier[at[at < offsets[1:]]] = ord(" ")
+        codes |= earlier << (8 * back)
     return codes, offsets
 
 
+def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value in a sorted table, or -1."""
+    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return np.where(table[place] == values, place, -1)
+
+
+@dataclass
+class Contexts:
+    """One language's contexts of one length: code lengths of the bytes seen in them, and of an escape."""
+
+    strings: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+    @classmethod
+    def learn(cls, codes: np.ndarray, times: np.ndarray, order: int) -> Contexts:
+        """An escape is as likely as if it had been seen once for every distinct byte of the context."""
+        strings, at = np.unique(codes & _mask(order), return_inverse=True)
+        count = np.bincount(at, times)
+        contexts, own = np.unique(strings >> 8, return_inverse=True)
+        distinct = np.bincount(own)
+        total = np.bincount(own, count) + distinct
+        return cls(strings, -np.log2(count / total[own]), contexts, -np.log2(distinct / total))
+
+
+def _mask(order: int) -> int:
+    return (1 << (8 * (order + 1))) - 1
+
+
 @dataclass
 class Model:
-    """``bits[context, language]``: the length of the code for the context's last symbol."""
+    """Each language's contexts, from those of no byte to those of ``ORDER`` bytes."""
 
     languages: list[str]
-    bits: np.ndarray
+    trees: list[list[Contexts]]
+
+    def code_lengths(self, codes: np.ndarray) -> np.ndarray:
+        """Bits that each language (column) needs for the last byte of each code in its context."""
+        bits = np.zeros((len(codes), len(self.languages)), order="F")
+        for language, tree in enumerate(self.trees):
+            own, left = bits[:, language], np.arange(len(codes))
+            for order in range(ORDER, -1, -1):
+                strings = codes[left] & _mask(order)
+                place = _find(tree[order].strings, strings)
+                own[left[place >= 0]] += tree[order].bits[place[place >= 0]]
+                left, strings = left[place < 0], strings[place < 0]
+                place = _find(tree[order].contexts, strings >> 8)
+                own[left[place >= 0]] += tree[order].escapes[place[place >= 0]]
+            own[left] += 8  # never seen at all: one of 256
+        return bits
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for part in slices(batch, "text"):
             codes, offsets = _contexts(part)
             names = np.array(part.column("lang").to_pylist(), dtype=object)
             for name in set(names):
-                own = np.repeat(names == name, np.diff(offsets))
-                if name not in counts:
-                    counts[name] = np.zeros(64 ** (ORDER + 1), dtype=np.int32)
-                found, times = np.unique(codes[own], return_counts=True)
-                counts[name][found] += times.astype(np.int32)
-    for name, count in counts.items():
-        seen = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(count[seen].astype(np.int64))], names=["lang", "code", "times"])
-
-
-def _bits(codes: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Code lengths by prediction by partial matching.
-
-    A symbol seen in its context gets its share there.  One not seen gets the context's escape
-    probability, as large as the share of distinct symbols seen, times its chance in the next shorter
-    context; below the empty context all symbols are equally likely.
-    """
-    full = np.zeros(64 ** (ORDER + 1), dtype=np.float64)
-    full[codes] = times
-    chance = np.full(64, 1 / 64)
-    for order in range(ORDER + 1):
-        count = full.reshape(-1, 64 ** (order + 1)).sum(axis=0).reshape(-1, 64)
-        distinct = (count > 0).sum(axis=1, keepdims=True)
-        total = count.sum(axis=1, keepdims=True) + distinct
-        shorter = np.tile(chance.reshape(-1, 64), (max(1, len(count) // max(1, chance.size // 64)), 1))
-        escape = np.where(total > 0, distinct / np.maximum(total, 1), 1)
-        chance = np.where(count > 0, count / np.maximum(total, 1), escape * shorter)
-    return -np.log2(chance.ravel()).astype(np.float32)
-
-
-def train(texts: DataFrame, text_column: str = "text", language_column: str = "lang") -> Model:
-    """Gather the statistics of each language from all rows that have a text and a language.
-
-    What reaches the driver is bounded by the number of contexts, not by the texts.
+                found, times = np.unique(codes[np.repeat(names == name, np.diff(offsets))], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found), pa.array(times)], names=["lang", "code", "times"])
+
+
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """Whole texts of about ``size`` bytes for each language, at least one; all where there are no more."""
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    shares = rows.groupBy("lang").agg(F.greatest(F.lit(float(size)) / F.sum(F.octet_length("text") + 1), F.min(draw)).alias("share"))
+    known = [F.lit(value) for row in shares.collect() for value in row]  # one entry for each language that the model will have
+    return rows.where(draw <= F.try_element_at(F.create_map(*known), F.col("lang"))) if known else rows
+
+
+def train(texts: DataFrame, text_column: str = "text", language_column: str = "lang", sample_bytes: int = SAMPLE_BYTES) -> Model:
+    """Learn the contexts of each language from rows that have a text and a language.
+
+    A language with more than ``sample_bytes`` of text is learned from a sample of about that size, which
+    bounds what reaches the driver and every task.  Repeated rows count as often as they occur.  Without
+    any row the model knows no language.
     """
-    rows = texts.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")).dropna()
-    found = rows.mapInArrow(_count, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times")).toPandas()
-    own = {str(name): group for name, group in sorted(found.groupby("lang"))}
-    bits = [_bits(g["code"].to_numpy(), g["times"].to_numpy()) for g in own.values()]
-    return Model(list(own), np.stack(bits, axis=1) if bits else np.zeros((64 ** (ORDER + 1), 0), np.float32))
+    rows = texts.select(F.col(f"`{text_column}`").alias("text"), F.col(f"`{language_column}`").cast("string").alias("lang")).dropna()
+    counts = _sample(rows, sample_bytes).mapInArrow(_count, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times"))
+    own = {str(name): (group["code"].to_numpy(), group["times"].to_numpy()) for name, group in sorted(counts.toPandas().groupby("lang"))}
+    return Model(list(own), [[Contexts.learn(*seen, order) for order in range(ORDER + 1)] for seen in own.values()])
 
 
 def _predict(model: Model):
@@ -118,13 +138,15 @@ def _predict(model: Model):
                 names, scores = [UNKNOWN] * len(part), np.zeros(len(part))
                 filled = np.flatnonzero(np.diff(offsets))
                 if len(filled) and model.languages:
-                    total = np.add.reduceat(model.bits[codes], offsets[filled], axis=0, dtype=np.float64)
+                    distinct, at = np.unique(codes, return_inverse=True)
+                    bits = model.code_lengths(distinct)
+                    total = np.stack([np.add.reduceat(own[at], offsets[filled]) for own in bits.T], axis=1)
                     best = total.argmin(axis=1)
                     share = 1 / np.exp2(total.min(axis=1, keepdims=True) - total).sum(axis=1)
-                    plain = np.logical_or.reduceat(((codes & 63) > 0) & ((codes & 63) < 27), offsets[filled])
-                    for at, row in enumerate(filled.tolist()):
-                        if plain[at] or any(c.isalpha() for c in part.column("text")[row].as_py()):
-                            names[row], scores[row] = model.languages[best[at]], share[at]
+                    plain = np.logical_or.reduceat(_LETTER[codes & 255], offsets[filled])
+                    for k, row in enumerate(filled.tolist()):
+                        if plain[k] or any(c.isalpha() for c in part.column("text")[row].as_py()):
+                            names[row], scores[row] = model.languages[best[k]], share[k]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*part.schema.names, "lang_pred", "score"])
 
     return predict
@@ -134,8 +156,8 @@ def identify_languages(docs: DataFrame, model: Model, text_column: str = "text")
     """Add ``lang_pred``, the language that codes the whole text shortest, and ``score``, its probability.
 
     Texts that are null or hold no letter get ``und`` and 0, as do all texts if the model knows no
-    language.  Among equally short codes the first language by name wins.  Input columns of the two
-    names are replaced.
+    language.  Among equally short codes the first language by name wins.  Repeated rows each get
+    their result, an empty table stays empty, and input columns of the two names are replaced.
     """
     rows = carry(docs, text=text_column)
     schema = f"text string, rest {rows.schema['rest'].dataType.simpleString()}, lang_pred string, score double"

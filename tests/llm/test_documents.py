@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -234,6 +237,51 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in found)
 
 
+def _plain_bits(learned: list[str], text: str) -> float:
+    """Code length of a text, by looking through everything learned for each of its bytes."""
+    pad = b" " * languages.ORDER
+    seen = [(pad + t.encode())[k : k + languages.ORDER + 1] for t in learned for k in range(len(t.encode()))]
+    data, bits = pad + text.encode(), 0.0
+    for at in range(languages.ORDER, len(data)):
+        for order in range(languages.ORDER, -1, -1):
+            after = Counter(s[-1] for s in seen if s[-1 - order : -1] == data[at - order : at])
+            total = after.total() + len(after)
+            if data[at] in after:
+                bits -= math.log2(after[data[at]] / total)
+                break
+            bits -= math.log2(len(after) / total) if after else 0
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_equal_plain_ones(spark):
+    known = {"a": ["the thing", "then", "", "other"], "b": ["wörter über", "den", "x"]}
+    model = languages.train(spark.createDataFrame([(t, name) for name, own in known.items() for t in own], "text string, lang string"))
+    asked = ["then", "über den Wörtern", "x", "日本", "the  other\n"]
+    for text in asked:
+        codes, _ = languages._contexts(pa.record_batch({"text": ["before", text]}).slice(1))
+        assert np.allclose(model.code_lengths(codes).sum(axis=0), [_plain_bits(known[name], text) for name in model.languages])
+    found = languages.identify_languages(spark.createDataFrame([(t,) for t in asked], "text string"), model).collect()
+    for row in found:
+        bits = {name: _plain_bits(own, row.text) for name, own in known.items()}
+        assert row.lang_pred == min(bits, key=bits.get) and row.score == pytest.approx(1 / sum(2 ** (min(bits.values()) - b) for b in bits.values()))
+
+
+def test_close_languages_in_another_script(spark):
+    words = {
+        "ru": "и что это был его она как только когда если уже ещё большой человек время сказал был очень",
+        "uk": "і що це був його вона як тільки коли якщо вже ще великий людина час сказав дуже",
+        "bg": "и че това беше неговият тя как само когато ако вече още голям човек време каза много",
+    }
+    draw = random.Random(5)
+    rows = [(" ".join(draw.choices(own.split(), k=15)), name) for name, own in words.items() for _ in range(60)]
+    model = languages.train(spark.createDataFrame(rows, "text string, lang string"), sample_bytes=4000)
+    asked = [(" ".join(draw.choices(own.split(), k=8)), name) for name, own in words.items() for _ in range(50)]
+    found = languages.identify_languages(spark.createDataFrame(asked, "text string, lang string"), model).collect()
+    assert sum(r.lang_pred == r.lang for r in found) >= 0.97 * len(asked)
+
+
 @pytest.mark.parametrize("known, named", [(None, None), ("en", "en")])
 def test_documents_stay_when_no_language_is_known(spark, known, named):
     rows = [(1, "some words", known), (2, "été", None), (3, "12 — !?", None), (4, None, None), (5, "", None)]
