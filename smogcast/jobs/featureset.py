@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,8 @@ from smogcast.operators import drift, profile, quality
 from smogcast.operators.hourly import weather_instants
 from smogcast.plans.features import nearest_weather
 from smogcast.plans.training import labelled, temporal_split
+from smogcast.session import run_dir
+from smogcast.sources import store
 
 
 def asof_weather(spark: SparkSession, base: str) -> DataFrame:
@@ -82,11 +83,11 @@ SECTION_KEYS = {
 def eda_report(spark: SparkSession, base: str) -> DataFrame:
     """Profile of the hourly feature data as one long table of (section, station, item, metric, value).
 
-    The feature table is built once and persisted (memory, then disk) so every
-    section reads it instead of recomputing the joins and windows.
+    The feature table is built and stored once, so every section reads just its
+    columns instead of recomputing the joins and windows.
     """
     t = tables(spark, base)
-    feats = features(t).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = store.overwrite_snapshot(features(t), f"{run_dir(spark, 'eda_report')}/features")
     sections = eda_sections(feats)
     out = None
     for name, df in sections.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,12 +150,16 @@ def backfill(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 60,
     start = end - F.make_interval(days=F.lit(days))
     history = t.provider_payloads.where(F.col("feed") == "air_pollution/history")
     parsed = pl.parse_pollution(history, t.stations).where(F.col(TIME).between(start, end))
-    readings = hourly_from_parsed(parsed).select(*HOURLY_COLUMNS)
-    weather = weather_hourly(t.weather_obs, start, end)
-    feats = build_feature_table(readings, weather, t.stations)
-    store.upsert(spark, f"{out_dir}/air_hourly", readings, [KEY, TIME])
-    store.upsert(spark, f"{out_dir}/weather_hourly", weather, [KEY, TIME])
-    store.upsert(spark, f"{out_dir}/features", feats, [KEY, TIME])
+    # Both serve their own table and the features, so that responses are parsed once.
+    readings = hourly_from_parsed(parsed).select(*HOURLY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    weather = weather_hourly(t.weather_obs, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.upsert(spark, f"{out_dir}/air_hourly", readings, [KEY, TIME])
+        store.upsert(spark, f"{out_dir}/weather_hourly", weather, [KEY, TIME])
+        store.upsert(spark, f"{out_dir}/features", build_feature_table(readings, weather, t.stations), [KEY, TIME])
+    finally:
+        readings.unpersist()
+        weather.unpersist()
     stored = spark.read.parquet(f"{out_dir}/features")
     stored = stored.where(F.col(TIME).between(start, end))
     expected = (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000) + 1

@@ -102,8 +102,11 @@ def overwrite_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def append_run(df: DataFrame, path: str, run: str) -> DataFrame:
+    """Add the rows of one run to a log that has a folder for each run; return them as stored, without reading others."""
+    own = f"{path}/run={run}"
+    df.write.parquet(own)
+    return df.sparkSession.read.parquet(own)
 
 
 def log_predictions(spark: SparkSession, batch: DataFrame, out_dir: str) -> DataFrame:
@@ -111,13 +114,7 @@ def log_predictions(spark: SparkSession, batch: DataFrame, out_dir: str) -> Data
 
     Returns the alert copies as stored in this run.
     """
-    run_id = uuid.uuid4().hex
-    batch = batch.withColumn("__batch", F.lit(run_id))
-    append(batch, f"{out_dir}/prediction_log")
-    logged = spark.read.parquet(f"{out_dir}/prediction_log").where(F.col("__batch") == run_id)
+    run = f"r{uuid.uuid4().hex}"  # a letter first, so that readers take it for text
+    logged = append_run(batch, f"{out_dir}/prediction_log", run)
     alerts = logged.where(F.col("alert_level").isNotNull() & (F.col("alert_level") != "normal"))
-    alerts = alerts.select(KEY, TIME, "predicted_aqi_score", "alert_level", "created_at",
-                           F.col("__batch"))
-    append(alerts, f"{out_dir}/alerts")
-    stored = spark.read.parquet(f"{out_dir}/alerts").where(F.col("__batch") == run_id)
-    return stored.drop("__batch")
+    return append_run(alerts.select(KEY, TIME, "predicted_aqi_score", "alert_level", "created_at"), f"{out_dir}/alerts", run)

@@ -130,3 +130,15 @@ def test_alert_feed_takes_first_source_with_rows(spark, small_dir):
 
 def models_frame(df) -> pd.DataFrame:
     return df.toPandas()
+
+
+def test_profile_report_equals_pandas_summaries(spark, odd_dir):
+    rows = featureset.feature_table(spark, odd_dir).toPandas()
+    report = featureset.eda_report(spark, odd_dir).toPandas().set_index(["section", "station_id", "item", "metric"]).sort_index()
+    assert set(report.index.get_level_values("section")) == set(featureset.SECTION_KEYS)
+    for station, own in rows.groupby("station_id"):
+        hours = report.loc[("category_counts", station)].value
+        assert {item: n for (item, _), n in hours.items()} == own.aqi_category.value_counts().to_dict()
+        assert report.loc[("missingness", station, "temp", "missing_pct")].value == pytest.approx(100 * own.temp.isna().mean())
+        worst = own.sort_values(["aqi_score", "event_time"], ascending=[False, True]).aqi_score.head(10)
+        assert [report.loc[("worst_hours", station, str(k + 1), "aqi_score")].value for k in range(len(worst))] == worst.tolist()

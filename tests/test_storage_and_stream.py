@@ -8,8 +8,9 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from smogcast.columns import KEY, TIME
-from smogcast.jobs import ingest, maintenance
+from smogcast.columns import KEY, POLLUTANTS, TIME, WEATHER
+from smogcast.jobs import forecasts, ingest, maintenance
+from smogcast.jobs.common import features, tables
 from smogcast.sources import store
 from smogcast.sources.tables import read
 from smogcast.streaming import ingest as streaming
@@ -106,6 +107,29 @@ def test_stream_with_restart_and_replay_equals_batch(spark, small_dir):
     assert snapshot.count() == snapshot.select(KEY).distinct().count()
 
 
+def test_prediction_log_keeps_every_run(spark, odd_dir):
+    out = scratch()
+    runs = [forecasts.prediction_log(spark, odd_dir, out_dir=out) for _ in range(2)]
+    log = read(spark, odd_dir, "forecast_log").toPandas().drop_duplicates("prediction_id")
+    newest = log.sort_values(["created_at", "forecast_run_id"]).groupby(KEY).tail(1).set_index(KEY)
+    log = log[[(r.created_at, r.forecast_run_id) == (newest.created_at[r.station_id], newest.forecast_run_id[r.station_id]) for r in log.itertuples()]]
+    alerting = sorted((r.station_id, r.event_time) for r in log[log.predicted_aqi_score >= 101].itertuples())
+    for run in runs:
+        assert sorted((r.station_id, r.event_time) for r in run.toPandas().itertuples()) == alerting
+    stored = spark.read.parquet(f"{out}/prediction_log")
+    assert stored.count() == 2 * len(log) and stored.select("run").distinct().count() == 2
+    assert spark.read.parquet(f"{out}/alerts").count() == 2 * len(alerting)
+
+
+def test_split_parts_hold_the_feature_rows(spark, odd_dir):
+    out = scratch()
+    weather = ingest.split_raw(spark, odd_dir, out_dir=out).toPandas().set_index([KEY, TIME]).sort_index()
+    air = spark.read.parquet(f"{out}/air_raw").toPandas().set_index([KEY, TIME]).sort_index()
+    whole = features(tables(spark, odd_dir)).toPandas().set_index([KEY, TIME]).sort_index()
+    assert weather.equals(whole[WEATHER]) and air[[*POLLUTANTS, "aqi_score"]].equals(whole[[*POLLUTANTS, "aqi_score"]])
+    assert all(t.timestamp() == u for (_, t), u in air.unix_ts.items())
+
+
 def test_late_rows_rewrite_only_what_they_can_change(spark):
     hours = spark.range(200).select((F.col("id") % 2).alias(KEY), F.expr("timestamp'2026-01-01' + make_interval(0, 0, 0, 0, id DIV 2)").alias(TIME))
     late = hours.where("station_id = 1 and event_time = '2026-01-02 06:00:00'")
