@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,7 @@ def _contexts(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted table, or -1."""
+    values = values.astype(table.dtype)
     place = np.minimum(np.searchsorted(table, values), len(table) - 1)
     return np.where(table[place] == values, place, -1)
 
@@ -69,7 +71,9 @@ class Contexts:
         contexts, own = np.unique(strings >> 8, return_inverse=True)
         distinct = np.bincount(own)
         total = np.bincount(own, count) + distinct
-        return cls(strings, -np.log2(count / total[own]), contexts, -np.log2(distinct / total))
+        bits, escapes = -np.log2(count / total[own]), -np.log2(distinct / total)
+        small = np.int64 if order > 3 else np.uint32  # four bytes fit into the smaller type
+        return cls(strings.astype(small), bits.astype(np.float32), contexts.astype(np.uint32), escapes.astype(np.float32))
 
 
 def _mask(order: int) -> int:
@@ -126,8 +130,13 @@ def train(texts: DataFrame, text_column: str = "text", language_column: str = "l
     """
     rows = texts.select(F.col(f"`{text_column}`").alias("text"), F.col(f"`{language_column}`").cast("string").alias("lang")).dropna()
     counts = _sample(rows, sample_bytes).mapInArrow(_count, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times"))
-    own = {str(name): (group["code"].to_numpy(), group["times"].to_numpy()) for name, group in sorted(counts.toPandas().groupby("lang"))}
-    return Model(list(own), [[Contexts.learn(*seen, order) for order in range(ORDER + 1)] for seen in own.values()])
+    found = counts.toArrow()
+    model = Model(sorted(pc.unique(found["lang"]).to_pylist()), [])
+    for name in model.languages:
+        own = found.filter(pc.equal(found["lang"], name))
+        codes, times = own["code"].to_numpy(), own["times"].to_numpy()
+        model.trees.append([Contexts.learn(codes, times, order) for order in range(ORDER + 1)])
+    return model
 
 
 def _predict(model: Model):
