@@ -46,6 +46,13 @@ def _history(spark, folder: str, scores: dict[int, list[float]], zone: str = "UT
     spark.createDataFrame(stations, schema_of("stations")).write.parquet(f"{folder}/stations.parquet")
 
 
+def test_roundtrip_registers_the_model_that_it_reloads(spark, tmp_path):
+    _history(spark, str(tmp_path), {7: [20.0 + k % 9 for k in range(60)]})
+    assert models.model_roundtrip(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == 0
+    saved = spark.read.parquet(f"{tmp_path}/out/model_registry").first()
+    assert saved.feature_columns == [c.feature for c in saved.coefficients] and "pm2_5" in saved.feature_columns
+
+
 def test_lead_time_training_equals_numpy(spark, tmp_path):
     draw = np.random.default_rng(2)
     values = [round(float(v), 1) for v in 30 + 20 * np.sin(np.arange(200) / 4) + draw.normal(size=200)]
