@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smogcast import session
 from smogcast.functions import timeutil
-from smogcast.jobs import forecasting, forecasts, models
+from smogcast.jobs import forecasting, forecasts, ingest as ingest_jobs, models
 from smogcast.plans import registry
 from smogcast.sources import payloads, tables
 from smogcast.streaming import ingest
@@ -30,6 +30,15 @@ def test_only_whole_json_bodies_are_valid(spark):
     assert reasons == ["malformed"] * 4 + ["not_object"] * 2 + [None] * 2
 
 
+def test_quarantine_keeps_the_bodies_of_every_run(spark, tmp_path):
+    _landed(spark, ["{}", " ", "[1]", None]).write.parquet(f"{tmp_path}/provider_payloads.parquet")
+    for runs in (1, 2):
+        found = ingest_jobs.payload_validation(spark, str(tmp_path), out_dir=f"{tmp_path}/out").orderBy("fetch_id").collect()
+        assert [r.reason for r in found] == [None, "empty", "not_object", "empty"]
+        kept = spark.read.parquet(f"{tmp_path}/out/quarantine").orderBy("fetch_id").collect()
+        assert [(r.fetch_id, r.body) for r in kept] == [row for row in ((1, " "), (2, "[1]"), (3, None)) for _ in range(runs)]
+
+
 def test_numbers_out_of_range_are_unreadable(spark):
     item = '{"list":[{"dt":%s,"main":{"aqi":%s},"components":{"pm2_5":80}}]}'
     bodies = [item % pair for pair in (("1700000000", "1e12"), ("1e30", "4"), ("1e14", "4"), ("1700000000", "4.9"))]
