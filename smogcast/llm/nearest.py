@@ -16,6 +16,8 @@ from smogcast.llm.frames import stored
 SAMPLE = 8_192
 #: Vectors that a list should have, and the most lists there may be.
 LIST_ROWS, MOST_LISTS = 256, 4_096
+#: Queries that read the lists together.
+GROUP = 1_024
 #: Rotated dimensions read before candidates are tested again.
 STEP = 16
 #: Deviations that a partial distance may stray before its candidate is abandoned.
@@ -42,13 +44,14 @@ def _assign(centres: np.ndarray):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(_lists(matrix(batch.column("vec")), centres)[:, 0]), batch.column("id"), batch.column("vec")], names=["list", "id", "vec"])
+                own = _lists(matrix(batch.column("vec")), centres)[:, 0]
+                yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(batch), np.int64)), pa.array(own), batch.column("id"), batch.column("vec")], names=["one", "list", "id", "vec"])
 
     return assign
 
 
-def _prepare(centres: np.ndarray, sample: np.ndarray, sample_ids: np.ndarray, probes: int, k: int):
-    """Give each query its lists and its neighbours within the sample, whose last score the k-th neighbour reaches at least."""
+def _prepare(centres: np.ndarray, sample: np.ndarray, sample_ids: np.ndarray, k: int):
+    """Give each query its nearest list and its neighbours within the sample, whose last score the k-th neighbour reaches at least."""
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,10 +64,9 @@ def _prepare(centres: np.ndarray, sample: np.ndarray, sample_ids: np.ndarray, pr
                 scores = np.where(np.isinf(np.take_along_axis(scores, best, axis=1)), -np.inf, (vectors[:, None, :] * sample[best]).sum(axis=2))
                 least = scores.min(axis=1) if best.shape[1] == k else np.full(len(part), -np.inf)
                 count = np.arange(len(part) + 1, dtype=np.int32)
-                lists = np.sort(np.argsort(-(vectors @ centres.T), axis=1)[:, :probes], axis=1).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.zeros(len(part), np.int64)), pa.array(np.argmax(vectors @ centres.T, axis=1)), part.column("id"), pa.array(least), pa.ListArray.from_arrays(count * lists.shape[1], lists.ravel()), pa.ListArray.from_arrays(count * best.shape[1], sample_ids[best].ravel()), pa.ListArray.from_arrays(count * best.shape[1], scores.ravel()), part.column("vec")],
-                    names=["one", "near", "id", "least", "probes", "first_ids", "first_scores", "vec"],
+                    [pa.array(np.zeros(len(part), np.int64)), pa.array(np.argmax(vectors @ centres.T, axis=1)), part.column("id"), pa.array(least), pa.ListArray.from_arrays(count * best.shape[1], sample_ids[best].ravel()), pa.ListArray.from_arrays(count * best.shape[1], scores.ravel()), part.column("vec")],
+                    names=["one", "near", "id", "least", "first_ids", "first_scores", "vec"],
                 )
 
     return prepare
@@ -82,7 +84,6 @@ def _scan(queries: np.ndarray, rows: np.ndarray, least: np.ndarray, rotation: np
     limit = (queries * queries).sum(1)[:, None] + (rows * rows).sum(1)[None, :] - 2 * least[:, None]
     limit = np.where(np.isnan(limit), np.inf, np.maximum(limit, 0))
     near = np.zeros(limit.shape)
-    q, r = np.nonzero(np.ones_like(limit, dtype=bool))
     dense = True
     for low in range(0, size, STEP):
         high = min(size, low + STEP)
@@ -102,24 +103,43 @@ def _scan(queries: np.ndarray, rows: np.ndarray, least: np.ndarray, rotation: np
     return q, r
 
 
-def _search(rotation: np.ndarray, k: int):
-    """The k best rows of one block for each of a block's queries that probes its list."""
-
-    def search(pair: pa.Table) -> pa.Table:
-        row = pair.to_pylist()[0]
-        size = len(rotation)
-        probing = np.array([row["list"] in p for p in row["probes"]])
-        queries, query_ids, least = unpack(row["queries"], size)[probing], np.array(row["query_id"])[probing], np.array(row["least"])[probing]
-        rows, ids = unpack(row["matrix"], size), np.array(row["id"])
-        q, r = _scan(queries, rows, least, rotation)
-        other = query_ids[q] != ids[r]
-        q, r = q[other], r[other]
-        # Summed row by row, so that equal vectors get equal scores wherever they lie.
-        scores = np.concatenate([np.zeros(0)] + [(queries[q[at : at + 65536]] * rows[r[at : at + 65536]]).sum(axis=1) for at in range(0, len(q), 65536)])
-        order = np.lexsort((ids[r], -scores, q))
-        q, r, scores = q[order], r[order], scores[order]
-        best = np.arange(len(q)) - np.searchsorted(q, q) < k
-        return pa.table({"query_id": query_ids[q[best]].astype(np.int64), "vec_id": ids[r[best]].astype(np.int64), "score": scores[best]})
+def _search(centres: np.ndarray, rotation: np.ndarray, probes: int, k: int):
+    """The k best rows for each query of a group, over all blocks that a task reads beside the group."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, groups, best = len(rotation), {}, {}
+        for pair in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            group = pair.column("group")[0].as_py()
+            if group not in groups:
+                queries = unpack(pair.column("queries")[0].as_py(), size)
+                near = queries @ centres.T
+                probing = near >= np.partition(near, -probes, axis=1)[:, -probes, None]
+                groups[group] = queries, pair.column("query_id").flatten().to_numpy(), pair.column("least").flatten().to_numpy(), probing
+                best[group] = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            queries, query_ids, least, probing = groups[group]
+            rows, ids, lists = unpack(pair.column("matrix")[0].as_py(), size), pair.column("id").flatten().to_numpy(), pair.column("list").flatten().to_numpy()
+            found = [best[group]]
+            edges = [0, *(np.flatnonzero(np.diff(lists)) + 1).tolist(), len(lists)]
+            for low, high in zip(edges[:-1], edges[1:]):
+                asking = np.flatnonzero(probing[:, lists[low]])
+                if not len(asking):
+                    continue
+                q, r = _scan(queries[asking], rows[low:high], least[asking], rotation)
+                q, r = asking[q], r + low
+                other = query_ids[q] != ids[r]
+                q, r = q[other], r[other]
+                # Summed row by row, so that equal vectors get equal scores wherever they lie.
+                found += [(q[at : at + 65536], ids[r[at : at + 65536]], (queries[q[at : at + 65536]] * rows[r[at : at + 65536]]).sum(axis=1)) for at in range(0, len(q), 65536)]
+            q, near_ids, scores = (np.concatenate(part) for part in zip(*found))
+            order = np.lexsort((near_ids, -scores, q))
+            q, near_ids, scores = q[order], near_ids[order], scores[order]
+            new = np.ones(len(q), dtype=bool)
+            new[1:] = (np.diff(q) != 0) | (np.diff(near_ids) != 0) | (np.diff(scores) != 0)
+            q, near_ids, scores = q[new], near_ids[new], scores[new]
+            kept = np.arange(len(q)) - np.searchsorted(q, q) < k
+            best[group] = q[kept], near_ids[kept], scores[kept]
+        for group, (q, near_ids, scores) in best.items():
+            yield pa.RecordBatch.from_arrays([pa.array(groups[group][1][q]), pa.array(near_ids), pa.array(scores)], names=["query_id", "vec_id", "score"])
 
     return search
 
@@ -150,13 +170,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_column: str =
     probes = max(1, int(np.ceil(probe_share * len(centres))))
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(sizes["size"], sizes["size"])))[0]
 
-    lists = stored(pack(rows.mapInArrow(_assign(centres), "list long, id long, vec array<double>"), ["list"], ["id"]).withColumn("block", F.monotonically_increasing_id()), "lists")
-    prepared = asked.mapInArrow(_prepare(centres, sample, sample_ids, probes, k), "one long, near long, id long, least double, probes array<int>, first_ids array<long>, first_scores array<double>, vec array<double>")
-    groups = stored(pack(prepared, ["one"], ["near", "id"], values=sizes["size"] * 512).withColumn("group", F.monotonically_increasing_id()), "queries")
-
-    pairs = groups.select("group", F.explode(F.array_distinct(F.flatten("probes")).cast("array<long>")).alias("list")).join(lists.select("list", "block"), "list")
-    pairs = pairs.join(lists.drop("list"), "block").join(groups.select("group", "probes", "least", F.col("id").alias("query_id"), F.col("matrix").alias("queries")), "group")
-    found = pairs.groupBy("group", "block").applyInArrow(_search(rotation, k), found_schema)
+    lists = stored(pack(rows.mapInArrow(_assign(centres), "one long, list long, id long, vec array<double>"), ["one"], ["list", "id"]), "lists")
+    prepared = asked.mapInArrow(_prepare(centres, sample, sample_ids, k), "one long, near long, id long, least double, first_ids array<long>, first_scores array<double>, vec array<double>")
+    groups = stored(pack(prepared, ["one"], ["near", "id"], values=sizes["size"] * GROUP).withColumn("group", F.monotonically_increasing_id()), "queries")
+
+    # Each group of queries reads the stored lists by itself, so no vector is shuffled once for every group.
+    # The more groups there are, the fewer tasks share the lists for one.
+    count = max(1, groups.count())
+    readers = -(-2 * spark.sparkContext.defaultParallelism // count)
+    beside = groups.select("group", "least", F.col("id").alias("query_id"), F.col("matrix").alias("queries")).repartition(count)
+    pairs = lists.drop("one").coalesce(readers).hint("shuffle_replicate_nl").crossJoin(beside)
+    found = pairs.mapInArrow(_search(centres, rotation, probes, k), found_schema)
     first = groups.select(F.explode(F.arrays_zip(F.col("id").alias("query_id"), "first_ids", "first_scores")).alias("q"))
     first = first.select("q.query_id", F.explode(F.arrays_zip(F.col("q.first_ids").alias("vec_id"), F.col("q.first_scores").alias("score"))).alias("v")).select("query_id", "v.*").filter("score > double('-infinity')")
     found = found.union(first).distinct()

@@ -50,6 +50,13 @@ def test_nearest_vectors_recall_and_order(spark):
     assert hits >= 0.9 * 600
 
 
+def test_search_shuffles_no_vector_for_each_group_of_queries(spark):
+    vectors, _ = _vectors()
+    table = spark.createDataFrame([(k, v.tolist(), 0, "") for k, v in enumerate(vectors)], SCHEMA)
+    plan = nearest.nearest_neighbours(table, table.filter("vec_id % 20 = 0"), k=20)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "SortMergeJoin" not in plan and "FlatMapGroupsInArrow" not in plan
+
+
 def test_empty_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_vectors.group_near_vectors(none).count() == 0 and nearest.nearest_neighbours(none, none).count() == 0
