@@ -7,9 +7,10 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from smogcast.operators.asof import asof_nearest
-from smogcast.plans.training import column_medians
+from smogcast.plans.training import column_medians, moments
 
 
 @pytest.mark.parametrize("values", [[3.0], [4.0, 1.0], [None, 5.0, float("inf"), 7.0, 7.0], [None, float("nan")], list(np.random.default_rng(1).normal(size=5001).round(2)), list(np.random.default_rng(2).exponential(size=20_000))])
@@ -33,3 +34,13 @@ def test_nearest_rows_across_span_edges(spark):
         assert sorted((r.t, r.v) for r in found.collect()) == plain
     spread = asof_nearest(*sides, "k", "t", ["v"], 5400, span_seconds=1)
     assert "__span" not in spread.columns and "hashpartitioning(k" in spread._jdf.queryExecution().toString()
+
+
+def test_moments_equal_spark_covariances(spark):
+    values = pd.DataFrame(np.random.default_rng(3).normal(1e6, 2.0, size=(3000, 3)), columns=["a", "b", "c"]).assign(same=0.1)
+    values.loc[::7, "b"] = None
+    table = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in row) for row in values.to_numpy()], "a double, b double, c double, same double")
+    n, means, cov = moments(table.repartition(5), list(values.columns))
+    assert n == 3000 and means == pytest.approx(values.mean().to_numpy()) and cov[3].tolist() == [0.0] * 4
+    plain = table.agg(*[F.covar_pop(a, b) for a in values for b in values]).first()
+    assert cov.ravel() == pytest.approx(np.array(plain), rel=1e-7, abs=1e-9)
