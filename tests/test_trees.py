@@ -71,6 +71,14 @@ def test_forest_and_boosting_learn_within_the_target_range(spark, tmp_path):
         assert [r.p for r in scored] == fit.predict(np.array([[r.a, r.b, r.c] for r in scored])).tolist()
 
 
+def test_samples_of_a_large_table_draw_each_row_evenly(spark):
+    values, target = _data(4000)
+    forest = trees.fit_random_forest(_frame(spark, values, target), FEATURES, num_trees=40, max_depth=0, rows=200)
+    means = forest.nodes["value"]
+    assert len(means) == 40 and abs(means.mean() - target.mean()) < 4 * target.std() / np.sqrt(40 * 200)
+    assert 0.6 < means.std() / (target.std() / np.sqrt(200)) < 1.5
+
+
 def test_each_tree_draws_its_own_bounded_sample(spark):
     values, target = _data(3000)
     forest = trees.fit_random_forest(_frame(spark, values, target), FEATURES, num_trees=8, max_depth=0, rows=300)
