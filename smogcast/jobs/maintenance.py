@@ -29,11 +29,11 @@ def _differs(old: Column, new: Column) -> Column:
     return ~old.eqNullSafe(new)
 
 
-def rescored(stored: DataFrame) -> DataFrame:
+def rescored(stored: DataFrame, *keep: str) -> DataFrame:
     """Stored rows beside their new score, category, pollutant and lags, with change flags.
 
     The new score is the component score, else the stored score truncated
-    toward zero, else NULL.
+    toward zero, else NULL.  The columns ``keep`` stay as they are.
     """
     subs = {p: scale.sub_index(p, p) for p in SCORED_POLLUTANTS}
     df = stored.withColumns({f"__s_{p}": c for p, c in subs.items()})
@@ -41,7 +41,7 @@ def rescored(stored: DataFrame) -> DataFrame:
     comp = scale.component_score(list(sub_cols.values()))
     truncated = F.when(F.col("aqi_score").isNotNull(), F.signum("aqi_score") * F.floor(F.abs("aqi_score")))
     df = df.select(
-        KEY, TIME, *[F.col(c).alias(f"old_{c}") for c in ["aqi_score", "aqi_category", "primary_pollutant", *LAGS]],
+        KEY, TIME, *keep, *[F.col(c).alias(f"old_{c}") for c in ["aqi_score", "aqi_category", "primary_pollutant", *LAGS]],
         F.coalesce(comp, truncated).alias("__new_score"),
         scale.primary_pollutant({p: f"__s_{p}" for p in SCORED_POLLUTANTS}).alias("__new_primary"),
     )
@@ -70,20 +70,24 @@ def changed_rows(spark: SparkSession, base: str) -> DataFrame:
     return rows.select(KEY, TIME, "score_changed", "primary_changed", "category_changed", "lags_changed")
 
 
-def repair_table(spark: SparkSession, path: str) -> dict[str, int]:
-    """Rescore the stored table at ``path`` in place, writing only changed rows; returns the counts."""
+def repair_table(spark: SparkSession, path: str, changed_path: str | None = None) -> dict[str, int]:
+    """Rescore the stored table at ``path`` in place, writing only changed rows; returns the counts.
+
+    History is rescored once: the changed rows are stored at ``changed_path``, whole
+    and with their flags, and serve the counts and the update.
+    """
     stored = spark.read.parquet(path).drop(store.DATE_PARTITION)
-    rows = rescored(stored)
-    fixes = changed(rows)
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("score_changed") | F.col("primary_changed") | F.col("category_changed")
-                   | F.col("lags_changed")).alias("rows_written"),
+    others = [c for c in stored.columns if c not in REPAIRED_COLUMNS]
+    flags = ["score_changed", "primary_changed"]
+    fixes = changed(rescored(stored, *others)).select(*REPAIRED_COLUMNS, *others, *flags)
+    fixes = store.overwrite_snapshot(fixes, changed_path or f"{run_dir(spark, 'repair')}/changed")
+    counts = fixes.agg(
+        F.count(F.lit(1)).alias("rows_written"),
         F.count_if(F.col("score_changed")).alias("scores_corrected"),
         F.count_if(F.col("primary_changed")).alias("pollutants_corrected"),
     ).first().asDict()
-    update = fixes.select(*REPAIRED_COLUMNS).join(stored.drop(*REPAIRED_COLUMNS[2:]), on=[KEY, TIME])
-    store.upsert(spark, path, update, [KEY, TIME])
+    counts = {"rows": stored.count(), **counts}
+    store.upsert(spark, path, fixes.drop(*flags), [KEY, TIME])
     return {k: int(v) for k, v in counts.items()}
 
 
@@ -98,9 +102,6 @@ def repair(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFr
     out_dir = out_dir or run_dir(spark, "repair")
     path = f"{out_dir}/air_history"
     store.write_table(store.with_date_partition(stored_rows(t.air_history)), path)
-    before = spark.read.parquet(path).drop(store.DATE_PARTITION)
-    fixes = changed(rescored(before)).select(*REPAIRED_COLUMNS)
-    fixes.write.mode("overwrite").parquet(f"{out_dir}/changed")
-    report = repair_table(spark, path)
+    report = repair_table(spark, path, f"{out_dir}/changed")
     spark.createDataFrame([report]).write.mode("overwrite").parquet(f"{out_dir}/report")
-    return spark.read.parquet(f"{out_dir}/changed")
+    return spark.read.parquet(f"{out_dir}/changed").select(*REPAIRED_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from smogcast.columns import KEY, POLLUTANTS, TIME, WEATHER
 from smogcast.jobs import forecasts, ingest, maintenance
 from smogcast.jobs.common import features, tables
 from smogcast.sources import store
-from smogcast.sources.tables import read
+from smogcast.sources.tables import read, schema_of
 from smogcast.streaming import ingest as streaming
 from tests.compare import same_rows, spark_rows
 
@@ -66,6 +67,22 @@ def test_repair_second_run_writes_nothing(spark, small_dir):
     assert again["rows_written"] == 0 and again["scores_corrected"] == 0
 
 
+def test_repair_stores_the_rows_that_it_counts_and_writes(spark, tmp_path):
+    # Readings made up for this test; their stored scores are wrong.
+    columns = [f.name for f in schema_of("air_history").fields]
+    hours = [datetime(2026, 3, 1, 20) + timedelta(hours=k) for k in range(6)]
+    rows = [{"station_id": 1, "event_time": at, "ingested_at": at, "unix_ts": 7, "pm2_5": 80.0, "aqi_score": 1.0} for at in hours]
+    path = f"{tmp_path}/air"
+    table = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], schema_of("air_history"))
+    store.write_table(store.with_date_partition(table), path)
+    counts = maintenance.repair_table(spark, path, f"{tmp_path}/changed")
+    kept = spark.read.parquet(f"{tmp_path}/changed")
+    assert counts == {"rows": 6, "rows_written": 6, "scores_corrected": 6, "pollutants_corrected": 6} and kept.count() == 6
+    after = spark.read.parquet(path)
+    assert after.count() == 6 and {r.unix_ts for r in after.collect()} == {7}
+    assert after.select("station_id", "event_time", "aqi_score").exceptAll(kept.select("station_id", "event_time", "aqi_score")).count() == 0
+
+
 def test_backfill_rerun_changes_no_stored_row(spark, small_dir):
     out = scratch()
     first = spark_rows(ingest.backfill(spark, small_dir, out_dir=out))
