@@ -15,6 +15,7 @@ from smogcast.operators.hourly import hourly_series, latest_per_key
 from smogcast.operators.profile import top_n
 from smogcast.plans.features import WEATHER_TOLERANCE_SECONDS, with_calendar
 from smogcast.plans.forecast import FORECAST_FEED, MAX_HORIZON, SEED_HISTORY_ROWS, seeds
+from smogcast.session import cut_lineage
 from smogcast.sources import payloads as pl
 
 ORIGIN = ["fetch_id", KEY, "requested_at"]
@@ -28,7 +29,8 @@ def origin_steps(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     """
     payloads = payloads.where(F.col("feed") == FORECAST_FEED)
     requests = payloads.groupBy("fetch_id").agg(F.min("requested_at").alias("requested_at"))
-    rows = pl.parse_pollution(payloads, stations).join(requests, "fetch_id")
+    # Stored, for both the first responses and their steps are read from it.
+    rows = cut_lineage(pl.parse_pollution(payloads, stations).join(requests, "fetch_id").select(*ORIGIN, TIME, "landed_at", "item_index", *POLLUTANTS))
     first = rows.groupBy(KEY, "requested_at").agg(F.min(F.struct("landed_at", "fetch_id")).alias("first"))
     rows = rows.join(first.select(F.col("first.fetch_id").alias("fetch_id")), "fetch_id", "left_semi")
     rows = latest_per_key(rows, [*ORIGIN, TIME], [-F.col("item_index")], POLLUTANTS)
@@ -81,8 +83,7 @@ def known_seeds(origins: DataFrame, air: DataFrame) -> DataFrame:
 
 
 def replay_inputs(payloads: DataFrame, stations: DataFrame, air: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Future rows and seeds of all origins; ``station_id`` holds the origin and ``station`` the station."""
-    steps = origin_steps(payloads, stations)
-    future = with_calendar(with_known_weather(steps, payloads), stations)
-    future = future.withColumnRenamed(KEY, "station").withColumnRenamed("fetch_id", KEY)
+    """Future rows (stored) and seeds of all origins; ``station_id`` holds the origin and ``station`` the station."""
+    steps = cut_lineage(with_calendar(with_known_weather(origin_steps(payloads, stations), payloads), stations))
+    future = steps.withColumnRenamed(KEY, "station").withColumnRenamed("fetch_id", KEY)
     return future, known_seeds(steps.select(*ORIGIN).distinct(), air)

@@ -210,6 +210,26 @@ def test_recursive_forecast_matches_a_python_loop(spark):
             assert got[(s, k)] == pytest.approx(p, rel=1e-12, abs=1e-9)
 
 
+def test_forecasts_of_several_models_equal_single_ones(spark, monkeypatch):
+    monkeypatch.setattr(fc, "FOLDED_SCORES", 600)  # batches are cut into parts of two stations
+    rng = random.Random(5)
+    future = spark.createDataFrame(
+        [(s, T0 + timedelta(hours=k), k, rng.choice([None, float("nan"), rng.uniform(0, 90)])) for s in range(7) for k in range(1, 10 * s + 2)],
+        "station_id long, event_time timestamp, forecast_horizon int, pm2_5 double")
+    seed = spark.createDataFrame([(s, [rng.uniform(20, 200) for _ in range(n)]) for s, n in enumerate([1, 2, 3, 24, 0, 30])], "station_id long, seed array<double>")
+    models = [
+        LinearModel(5.0, {"aqi_lag_1h": 0.7, "aqi_rolling_3h": 0.2, "aqi_rolling_24h": -0.1, "aqi_change_rate": 0.3, "forecast_horizon": 0.05, "pm2_5": 0.4}),
+        LinearModel(-3.0, {"aqi_lag_1h": 1.1, "pm2_5": -0.2}),
+        LinearModel(float("nan"), {"aqi_lag_1h": 1.0}),
+    ]
+    key = ["station_id", "event_time", "forecast_horizon"]
+    found = {tuple(r[c] for c in key): r.predicted_aqi_scores for r in fc.recursive_forecasts(future, seed, models).collect()}
+    assert len(found) == future.count()
+    for at, model in enumerate(models):
+        for r in fc.recursive_forecast(future, seed, model).collect():
+            assert found[tuple(r[c] for c in key)][at] == pytest.approx(r.predicted_aqi_score, rel=1e-12, abs=1e-9)
+
+
 def test_temporal_split_sizes(spark):
     df = spark.createDataFrame([(1, T0 + timedelta(hours=i)) for i in range(717)] + [(2, T0)],
                                "station_id long, event_time timestamp")
