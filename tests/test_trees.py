@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
@@ -37,6 +38,19 @@ def _best_split(values, target, min_rows):
     return best
 
 
+def test_growing_holds_a_few_columns_at_a_time():
+    draw = np.random.default_rng(7)
+    bins = np.asfortranarray(draw.integers(0, 16, (50_000, 40)).astype(np.uint8))
+    target, weight = bins[:, 0] + draw.normal(size=len(bins)), np.ones(len(bins), np.uint8)
+    tracemalloc.start()
+    try:
+        trees.grow(bins, target, weight, np.tile(np.arange(15.0), (40, 1)), 3, 20)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < bins.size * 8  # one number for each row and feature
+
+
 def test_every_split_is_the_best_one(monkeypatch):
     monkeypatch.setattr(trees, "NODES", 3)
     values, target = _data()
